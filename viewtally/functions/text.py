@@ -19,6 +19,13 @@ WHITESPACE_CLASS = (
 
 EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 
+# The same characters as a plain string, for ``btrim``.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # One CSV field after a leading comma: a quoted field (doubled quotes inside, an
 # optional unquoted tail after the closing quote, or no closing quote at all, in
 # which case it runs to the end of the line), else an unquoted run up to the next
@@ -32,7 +39,7 @@ QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)(?:"(.*))?\z'
 
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing white space as ``str.strip()`` does; inner text and case stay."""
-    return F.regexp_replace(c, EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def drop_one_trailing_cr(c: Column) -> Column:

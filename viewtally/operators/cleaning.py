@@ -102,16 +102,26 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = DEFAULT_BROADCAS
     )
 
 
+def keep_rows(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``.
+
+    Written as a generator (``inline`` of a zero- or one-element array) rather
+    than a filter: the optimizer pushes filters below projections by inlining
+    them, which would evaluate the line parser's regular expressions again
+    inside the condition.  A generator keeps the parse evaluated once per line.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def clean_events(classified: DataFrame) -> DataFrame:
     """The clean viewing events: ``file_name, line_no`` and the six event columns."""
-    return classified.where(F.col("outcome") == CLEAN).select(*CLEAN_COLUMNS)
+    return keep_rows(classified, F.col("outcome") == CLEAN, [F.col(c) for c in CLEAN_COLUMNS])
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The quarantine: rejected lines as stored, with ``reject_reason``."""
-    return classified.where(F.col("outcome").isin(*REJECT_REASONS)).select(
-        "file_name", "line_no", "line", F.col("outcome").alias("reject_reason")
-    )
+    cols = [F.col("file_name"), F.col("line_no"), F.col("line"), F.col("outcome").alias("reject_reason")]
+    return keep_rows(classified, F.col("outcome").isin(*REJECT_REASONS), cols)
 
 
 def clean_views(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,21 @@ VIEW_LOG_DDL = "file_name STRING, line_no BIGINT, line STRING"
 
 def read_view_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a view-log table stored as Parquet, keeping only its three columns."""
-    return spark.read.parquet(path).select(*VIEW_LOG_COLUMNS)
+    return spread_for_parsing(spark.read.parquet(path).select(*VIEW_LOG_COLUMNS))
+
+
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Give the CPU-heavy line parsing at least one task per core.
+
+    A small log may be read in fewer splits than there are cores; it is then
+    hash-partitioned on (file_name, line_no), which is deterministic on retry.
+    A large log already has more splits than cores and is left as read, so no
+    shuffle is added at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "file_name", "line_no")
 
 
 def read_text_files_as_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
