@@ -50,10 +50,13 @@ def drop_one_trailing_cr(c: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """Split one line into its raw CSV fields (quotes still in place), as an array.
 
-    A comma is prepended so that every field, the first included, is matched
-    after a delimiter; this keeps empty leading and trailing fields.
+    For quoted lines a comma is prepended so that every field, the first
+    included, is matched after a delimiter; this keeps empty leading and
+    trailing fields.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
+    # Lines without any quote character split on every comma; only quoted lines need the tokenizer.
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def unquote_field(raw: Column) -> Column:

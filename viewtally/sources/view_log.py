@@ -41,10 +41,9 @@ def read_text_files_as_lines(spark: SparkSession, folder: str, glob: str = "*.cs
     start an extra line.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", glob)
+        spark.read.option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), "value")
     )
     lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
