@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 DECIMAL_NUMBER = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?\z"
 
+PLAIN_INTEGER = r"^[+-]?[0-9]{1,15}\z"
+
 # 2**63 as a double: values at or above it, or below -2**63, do not fit BIGINT.
 _TWO_POW_63 = 9.223372036854775808e18
 
@@ -39,9 +41,9 @@ def unicode_digit_table() -> tuple[str, str]:
 
 
 def ascii_digits(c: Column) -> Column:
-    """Map decimal digits of every script to ASCII ``0``-``9``."""
+    """Map decimal digits of every script to ASCII ``0``-``9`` (text that is all ASCII is returned as is)."""
     src, dst = unicode_digit_table()
-    return F.translate(c, src, dst)
+    return F.when(F.length(c) == F.octet_length(c), c).otherwise(F.translate(c, src, dst))
 
 
 def parse_duration(stripped: Column) -> Column:
@@ -53,7 +55,9 @@ def parse_duration(stripped: Column) -> Column:
     text = ascii_digits(stripped)
     value = F.regexp_replace(text, "_", "").try_cast("double")
     fits = (value >= F.lit(-_TWO_POW_63)) & (value < F.lit(_TWO_POW_63))
-    return F.when(text.rlike(DECIMAL_NUMBER) & fits, value.cast("bigint"))
+    general = F.when(text.rlike(DECIMAL_NUMBER) & fits, value.cast("bigint"))
+    # Plain integers of up to 15 digits are exact as doubles, so they can be cast directly.
+    return F.when(text.rlike(PLAIN_INTEGER), text.try_cast("bigint")).otherwise(general)
 
 
 def round_half_even_exact(x: Column, digits: int) -> Column:

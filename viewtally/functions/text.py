@@ -44,7 +44,7 @@ def strip_whitespace(c: Column) -> Column:
 
 def drop_one_trailing_cr(c: Column) -> Column:
     """Remove a single trailing carriage return left by CRLF exports."""
-    return F.regexp_replace(c, r"\r\z", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def csv_fields(line: Column) -> Column:
