@@ -15,8 +15,8 @@ from viewtally.functions.dates import iso_date, week_start
 # log2 of the number of HLL buckets: 2^14 buckets give about 0.8% relative
 # standard error, comfortably inside the 3% / 5% bounds these reports promise.
 SKETCH_LG_K = 14
-# Relative standard deviation for Spark's HyperLogLog++ (same 2^14 registers).
-APPROX_RSD = 0.008
+# Relative standard deviation for Spark's HyperLogLog++: 0.01 gives 2^14 registers (about 0.8% error).
+APPROX_RSD = 0.01
 
 
 def show_reach_approx(events: DataFrame) -> DataFrame:
