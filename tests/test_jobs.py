@@ -156,6 +156,21 @@ def test_reach_estimates_within_bounds(spark, data_root):
     assert len(wk) == len(weekly)
     assert all(abs(weekly[(r.show_id, r.w)] - r.n) <= max(2, 0.10 * r.n) for r in wk)
 
-    rolling = reach.rolling_viewers_from_sketches(reach.daily_viewer_sketches(ev, keys=())).collect()
-    days = sorted(r.view_date for r in rolling)
+    rolling = {r.view_date: r for r in reach.rolling_viewers_from_sketches(reach.daily_viewer_sketches(ev, keys=())).collect()}
+    days = sorted(rolling)
     assert days == [days[0] + (days[1] - days[0]) * i for i in range(len(days))]
+    exact_daily = {r.d: r.n for r in dated.groupBy("d").agg(F.count_distinct("user_id").alias("n")).collect()}
+    exact_week = {r.t: r.n for r in dated.select(F.explode(F.sequence("d", F.date_add("d", 6))).alias("t"), "user_id")
+                  .groupBy("t").agg(F.count_distinct("user_id").alias("n")).collect()}
+    for day, r in rolling.items():
+        for est, n in ((r.daily_viewers, exact_daily.get(day, 0)), (r.weekly_viewers, exact_week.get(day, 0))):
+            assert est == 0 if n == 0 else abs(est - n) <= max(2, 0.06 * n)
+
+
+def test_weekly_reach_from_stored_states(spark, scratch, data_root):
+    ev = events_only(inputs.view_log(spark, f"{data_root}/sf0.001"))
+    folder = f"{scratch}/sketches-{os.getpid()}"
+    reach.store_daily_sketches(reach.daily_viewer_sketches(ev), folder)
+    stored = reach.weekly_reach_from_sketches(reach.read_daily_sketches(spark, folder))
+    direct = reach.weekly_reach_from_sketches(reach.daily_viewer_sketches(ev))
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in direct.collect())

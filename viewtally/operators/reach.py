@@ -40,6 +40,20 @@ def daily_viewer_sketches(events: DataFrame, keys: tuple[str, ...] = ("show_id",
     )
 
 
+SKETCH_STATE_DDL = "show_id STRING, view_day DATE, viewer_sketch BINARY, total_views BIGINT"
+
+
+def store_daily_sketches(day_sketches: DataFrame, folder: str) -> None:
+    """Store per-day viewer sketches, partitioned by day; a day's partition is replaced when rewritten."""
+    (day_sketches.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy("view_day").parquet(folder))
+
+
+def read_daily_sketches(spark, folder: str, ddl: str = SKETCH_STATE_DDL) -> DataFrame:
+    """Stored per-day viewer sketches."""
+    return spark.read.schema(ddl).parquet(folder)
+
+
 def weekly_reach_from_sketches(day_sketches: DataFrame) -> DataFrame:
     """Per show and week (Monday start): merged viewer estimate and exact views, from daily sketches only."""
     return (
