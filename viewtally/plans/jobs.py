@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.text import csv_fields, drop_one_trailing_cr, unquote_field
 from viewtally.operators import engagement as eng
 from viewtally.operators import summaries as sums
-from viewtally.operators.cleaning import EVENT_COLUMNS, classify_lines, clean_events, first_line_numbers
+from viewtally.operators.cleaning import EVENT_COLUMNS, classify_lines, events_only, first_line_numbers
 from viewtally.operators.joins import broadcast_if_small
 from viewtally.operators.silver import read_silver_rejects, read_silver_views, write_silver
 from viewtally.plans import inputs
@@ -347,7 +347,7 @@ def summary_json_roundtrip(spark: SparkSession, data_dir: str,
                            processed_ts: str = "2026-01-01T00:00:00.000000") -> DataFrame:
     """Write the show-day summary as JSON Lines shards into a fresh folder and read it back by the loader rules."""
     summary = eng.viewership_summary(
-        classify_lines_events(inputs.view_log(spark, data_dir)), processed_ts
+        events_only(inputs.view_log(spark, data_dir)), processed_ts
     )
     run_id = new_run_id()
     folder = sinks.run_folder(output_root(spark), "summary_json_roundtrip", run_id)
@@ -355,17 +355,12 @@ def summary_json_roundtrip(spark: SparkSession, data_dir: str,
     return load_summary_folder(spark, folder).select(*RECORD_COLUMNS)
 
 
-def classify_lines_events(lines: DataFrame) -> DataFrame:
-    """The six event columns of the clean events of ``lines``."""
-    return clean_events(classify_lines(lines)).select(*EVENT_COLUMNS)
-
-
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export clean events as a headed CSV log, then re-ingest it through the cleaning rules."""
-    events = classify_lines_events(inputs.view_log(spark, data_dir))
+    events = events_only(inputs.view_log(spark, data_dir))
     folder = sinks.run_folder(output_root(spark), "csv_export", new_run_id())
     sinks.write_csv_log(events.drop("genre"), folder)
-    return classify_lines_events(read_text_files_as_lines(spark, folder, "*.csv"))
+    return events_only(read_text_files_as_lines(spark, folder, "*.csv"))
 
 
 # ---------------------------------------------------------------- merge into the stored summary
@@ -374,7 +369,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def show_day_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert this run's show-day summary into the stored records and store the result as the new summary."""
     target = load_summary_records(inputs.summary_shards(spark, data_dir))
-    source = eng.viewership_summary(classify_lines_events(inputs.view_log(spark, data_dir)), utc_run_timestamp())
+    source = eng.viewership_summary(events_only(inputs.view_log(spark, data_dir)), utc_run_timestamp())
     merged = sums.merge_show_days(target, source)
     run_id = new_run_id()
     folder = sinks.run_folder(output_root(spark), "summary", run_id)

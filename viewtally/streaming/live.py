@@ -3,10 +3,10 @@
 The ingested events and rejects (see :mod:`viewtally.streaming.ingest`) are
 read again as file streams and aggregated with Spark's state store, so each
 micro-batch costs in proportion to its own rows.  No date is ever closed, so
-the aggregations keep every key (no watermark) and run in complete mode; each
-micro-batch writes the complete result, which is small (one row per key), as
-a snapshot ``batch_id=<n>``.  The current result is the newest complete
-snapshot.
+the aggregations keep every key (no watermark) and run in update mode: each
+micro-batch writes only the keys it changed, with their new totals, into
+``batch_id=<n>``.  The current result takes every key's row from the newest
+complete batch that holds it.
 
 Distinct viewers are counted exactly: a second query drops repeated
 (key, viewer) pairs with ``dropDuplicates`` and counts what is left.  Two
@@ -90,7 +90,7 @@ def start_live_aggregate(spark: SparkSession, paths: IngestPaths, agg: LiveAggre
     queries = []
     for part, df in (("metrics", metrics), ("distinct", distinct)):
         writer = (
-            df.writeStream.outputMode("complete")
+            df.writeStream.outputMode("update")
             .foreachBatch(_snapshot_writer(_snapshots(paths, agg, part)))
             .option("checkpointLocation", f"{paths.checkpoint}/live_{agg.name}_{part}")
         )
@@ -107,26 +107,36 @@ def run_live_aggregate(spark: SparkSession, paths: IngestPaths, agg: LiveAggrega
             raise q.exception()
 
 
-def _latest_snapshot(spark: SparkSession, folder: str) -> str | None:
-    ids = []
-    for name in sinks.list_names(spark, folder):
-        if name.startswith("batch_id=") and sinks.path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            ids.append(int(name.split("=", 1)[1]))
-    return f"{folder}/batch_id={max(ids)}" if ids else None
+def _complete_batches(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in sinks.list_names(spark, folder)
+            if name.startswith("batch_id=") and sinks.path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
+def _key_type(key: str) -> str:
+    return "DATE" if key == "export_date" else "STRING"
+
+
+def _empty_part(spark: SparkSession, agg: LiveAggregate, part: str) -> DataFrame:
+    values = [n for n, _ in agg.metrics] if part == "metrics" else [agg.distinct_name]
+    ddl = ", ".join([f"{k} {_key_type(k)}" for k in agg.keys] + [f"{v} BIGINT" for v in values])
+    return spark.createDataFrame([], ddl)
 
 
 def read_live_aggregate(spark: SparkSession, paths: IngestPaths, agg: LiveAggregate) -> DataFrame:
     """The current result of ``agg``: keys, row metrics and the distinct count, joined on the keys."""
-    parts = []
+    parts = {}
     for part in ("metrics", "distinct"):
-        latest = _latest_snapshot(spark, _snapshots(paths, agg, part))
-        if latest is None:
-            cols = [*agg.keys, *(n for n, _ in agg.metrics)] if part == "metrics" else [*agg.keys, agg.distinct_name]
-            parts.append(None if not cols else spark.createDataFrame([], ", ".join(
-                f"{c} {'DATE' if c == 'export_date' else 'STRING' if c in agg.keys else 'BIGINT'}" for c in cols)))
-        else:
-            parts.append(spark.read.parquet(latest))
-    metrics, distinct = parts
+        folder = _snapshots(paths, agg, part)
+        batches = _complete_batches(spark, folder)
+        if not batches:
+            parts[part] = _empty_part(spark, agg, part)
+            continue
+        updates = spark.read.option("basePath", folder).parquet(*batches)
+        values = [c for c in updates.columns if c not in agg.keys and c != "batch_id"]
+        # Each key's newest totals: a partial aggregate per key over the update batches.
+        latest = F.max_by(F.struct(*values), "batch_id").alias("v")
+        parts[part] = updates.groupBy(*agg.keys).agg(latest).select(*agg.keys, "v.*")
+    metrics, distinct = parts["metrics"], parts["distinct"]
     # Both sides hold one row per key; null-safe keys keep rows whose key is null (an undated file).
     cond = [metrics[k].eqNullSafe(distinct[k]) for k in agg.keys]
     joined = metrics.join(distinct, cond, "left")
