@@ -12,10 +12,15 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
-    The count runs once on the (already reduced) small side, so the large side
-    of the join is never shuffled when the small side fits.
+    The (already reduced) small side is computed once: at most ``max_rows + 1``
+    rows are fetched, and when they fit they are broadcast as they are, which is
+    the same trip through the driver a broadcast join makes anyway.  The large
+    side of the join is then never shuffled.  Beyond the bound the original plan
+    is returned for a sort-merge join, which adaptive execution splits if skewed.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

@@ -45,7 +45,7 @@ SKETCH_STATE_DDL = "show_id STRING, view_day DATE, viewer_sketch BINARY, total_v
 
 def store_daily_sketches(day_sketches: DataFrame, folder: str) -> None:
     """Store per-day viewer sketches, partitioned by day; a day's partition is replaced when rewritten."""
-    (day_sketches.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    (day_sketches.hint("rebalance", "view_day").write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("view_day").parquet(folder))
 
 
