@@ -1,0 +1 @@
+"""Readers for the view log, summary shards and text files, and the file sinks jobs publish with."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous ingest of landing log files and live engagement results."""
