@@ -37,6 +37,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def rename_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder this run just wrote to its final name (one rename, atomic on HDFS-like stores)."""
+    fs, src_path = _fs_and_path(spark, src)
+    jvm = spark.sparkContext._jvm
+    dst_path = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(dst_path.getParent())
+    if not fs.rename(src_path, dst_path):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def run_folder(root: str, dataset: str, run_id: str) -> str:
     """The folder one run of ``dataset`` writes into."""
     return f"{root}/{dataset}/{run_id}"
