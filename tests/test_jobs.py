@@ -98,6 +98,19 @@ def test_etl_writes_four_summaries_and_checks_them(spark, scratch):
     assert any(n.startswith("viewership_summary-") and n.endswith(".json") for n in summary_files)
 
 
+def test_etl_counts_lines_while_writing(spark, scratch):
+    run = jobs.run_view_log_etl(spark, lines_df(spark, LOG), f"{scratch}/etl-obs-{os.getpid()}")
+    assert run.line_counts == {"lines": 10, "first_line": 3, "empty": 0, "clean": 6, "too_few_fields": 0,
+                               "bad_duration": 1}
+
+
+def test_input_check_takes_first_existing_candidate(spark, scratch, data_root):
+    missing = f"{scratch}/no-such-folder"
+    assert jobs.find_input_dir(spark, [missing, f"{data_root}/sf0.001"]) == f"{data_root}/sf0.001"
+    with pytest.raises(FileNotFoundError, match="no-such-folder"):
+        jobs.find_input_dir(spark, [missing])
+
+
 def test_failed_run_leaves_previous_summaries(spark, scratch):
     root = f"{scratch}/etl-fail-{os.getpid()}"
     good = jobs.run_view_log_etl(spark, lines_df(spark, LOG), root)

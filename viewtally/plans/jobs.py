@@ -9,16 +9,17 @@ outputs readable.  Library functions take the root as an argument; the
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.text import csv_fields, drop_one_trailing_cr, unquote_field
 from viewtally.operators import engagement as eng
 from viewtally.operators import summaries as sums
-from viewtally.operators.cleaning import EVENT_COLUMNS, classify_lines, events_only, first_line_numbers
+from viewtally.operators.cleaning import (BAD_DURATION, CLEAN, EVENT_COLUMNS, SKIPPED_EMPTY, SKIPPED_FIRST,
+                                         TOO_FEW_FIELDS, classify_lines, events_only, first_line_numbers)
 from viewtally.operators.joins import broadcast_if_small
 from viewtally.operators.silver import read_silver_rejects, read_silver_views, write_silver
 from viewtally.plans import inputs
@@ -77,11 +78,12 @@ class OutputCheckFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class EtlRun:
-    """Where one ETL run wrote its outputs."""
+    """Where one ETL run wrote its outputs, and how its lines were classified."""
 
     folder: str
     run_id: str
     processed_ts: str
+    line_counts: dict = field(default_factory=dict)
 
     @property
     def silver(self) -> str:
@@ -110,7 +112,17 @@ def run_view_log_etl(spark: SparkSession, lines: DataFrame, root: str, processed
     """
     run_id = new_run_id()
     run = EtlRun(sinks.run_folder(root, "etl", run_id), run_id, processed_ts or utc_run_timestamp())
-    write_silver(classify_lines(lines), run.silver)
+    observed = Observation(f"etl_lines_{run_id}")
+    outcome = F.col("outcome")
+    classified = classify_lines(lines).observe(
+        observed,
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count(F.when(outcome == name, 1)).alias(name)
+          for name in (SKIPPED_FIRST, SKIPPED_EMPTY, CLEAN, TOO_FEW_FIELDS, BAD_DURATION)],
+    )
+    write_silver(classified, run.silver)
+    # Line counts by outcome, gathered while silver was written (no extra pass over the log).
+    run = replace(run, line_counts=dict(observed.get))
     events = read_silver_views(spark, run.silver).select(*EVENT_COLUMNS)
     for name, df in summaries_from_events(events, run.processed_ts).items():
         sinks.write_json_lines(df, run.summary_path(name), stem=name if name != "user_summary" else "top_user")
@@ -284,6 +296,14 @@ def report_text(spark: SparkSession, data_dir: str, title: str = sums.DEFAULT_RE
 # ---------------------------------------------------------------- daily end-to-end run
 
 
+def find_input_dir(spark: SparkSession, candidates: list[str]) -> str:
+    """The first candidate data folder that holds a view log; fails naming every candidate when none does."""
+    for folder in candidates:
+        if sinks.path_exists(spark, inputs.table_path(folder, "view_log")):
+            return folder
+    raise FileNotFoundError("View log not found in any expected location:\n" + "\n".join(candidates))
+
+
 def run_scheduled_refresh(spark: SparkSession, lines: DataFrame, root: str,
                           title: str = sums.DEFAULT_REPORT_TITLE) -> AnalyticsResult:
     """Input check, ETL, output check, SQL analytics and report; the first failing step stops the run."""
