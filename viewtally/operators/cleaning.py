@@ -79,8 +79,9 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = DEFAULT_BROADCAS
     """Every view-log line with its ``outcome`` and, for clean lines, the event fields.
 
     Output columns: ``file_name, line_no, line, outcome`` and the six event
-    columns (null unless the outcome is clean).  ``outcome`` is one of
-    ``first_line``, ``empty``, ``clean``, ``too_few_fields``, ``bad_duration``.
+    columns, which are meaningful only when the outcome is clean.  ``outcome``
+    is one of ``first_line``, ``empty``, ``clean``, ``too_few_fields``,
+    ``bad_duration``.
     """
     firsts = broadcast_if_small(first_line_numbers(lines), max_broadcast_files)
     with_first = lines.join(firsts, "file_name").withColumn("body", drop_one_trailing_cr(F.col("line")))
@@ -90,15 +91,14 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = DEFAULT_BROADCAS
         .when(F.col("body") == "", F.lit(SKIPPED_EMPTY))
         .otherwise(F.coalesce(F.col("outcome_reason"), F.lit(CLEAN)))
     )
-    is_clean = outcome == CLEAN
-    event = [F.when(is_clean, F.col(c)).alias(c) for c in EVENT_COLUMNS if c != "genre"]
+    event = [c for c in EVENT_COLUMNS if c != "genre"]
     return parsed.select(
         "file_name",
         "line_no",
         "line",
         outcome.alias("outcome"),
         *event,
-        F.when(is_clean, F.lit(DEFAULT_GENRE)).alias("genre"),
+        F.lit(DEFAULT_GENRE).alias("genre"),
     )
 
 

@@ -29,7 +29,7 @@ def write_silver(classified: DataFrame, folder: str, mode: str = "errorifexists"
         F.col("line_no"),
         F.when(is_reject, F.col("line")).alias("line"),
         F.when(is_reject, outcome).alias("reject_reason"),
-        *[F.col(c) for c in EVENT_COLUMNS],
+        *[F.when(is_clean, F.col(c)).alias(c) for c in EVENT_COLUMNS],
         table.alias("table_name"),
     ]
     (
