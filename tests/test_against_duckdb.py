@@ -52,10 +52,12 @@ QUERIES = {
     "top_users": engagement.top_users,
     "top_shows_from_log": engagement.top_shows_from_log,
     "top_shows_per_day": engagement.top_shows_per_day,
+    "viewer_retention": engagement.viewer_retention,
+    "device_switching": engagement.device_switching,
 }
 
 # The core of the cleaning and the main summary are also checked on the mid-size tables.
-LARGER = ["clean_views", "rejected_lines", "device_summary", "top_shows_from_log", "summary_drift"]
+LARGER = ["clean_views", "rejected_lines", "device_summary", "top_shows_from_log", "summary_drift", "viewer_retention"]
 
 
 def _check(spark, data_dir, name):

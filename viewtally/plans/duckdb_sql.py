@@ -329,6 +329,23 @@ SELECT coalesce(s.show_id, f.show_id) AS show_id, coalesce(s.view_date, f.view_d
          OR s.total_views IS DISTINCT FROM f.total_views AS changed
 FROM latest s FULL OUTER JOIN fresh f ON s.show_id = f.show_id AND s.view_date = f.view_date"""
 
+VIEWER_RETENTION = CLEANING_CTE + f""", days AS (
+  SELECT DISTINCT user_id, {_as_date('view_date')} AS view_day FROM clean WHERE {_valid_date('view_date')}
+), nexts AS (
+  SELECT view_day, lead(view_day) OVER (PARTITION BY user_id ORDER BY view_day) AS next_day FROM days
+)
+SELECT view_day AS view_date, count(*) AS viewers,
+       count(*) FILTER (WHERE next_day - view_day <= 7) AS returning_viewers,
+       round(count(*) FILTER (WHERE next_day - view_day <= 7) / count(*), 4) AS return_rate
+FROM nexts GROUP BY view_day"""
+DEVICE_SWITCHING = CLEANING_CTE + """, per_viewer AS (
+  SELECT show_id, user_id, count(DISTINCT device_type) AS devices, sum(duration_minutes) AS minutes
+  FROM clean GROUP BY show_id, user_id
+)
+SELECT show_id, count(*) AS viewers, count(*) FILTER (WHERE devices > 1) AS multi_device_viewers,
+       CAST(coalesce(sum(minutes) FILTER (WHERE devices > 1), 0) AS BIGINT) AS multi_device_minutes
+FROM per_viewer GROUP BY show_id"""
+
 # Query name -> statement.  Streaming results equal their batch counterparts once every file has arrived.
 ORACLE_SQL: dict[str, str] = {
     "clean_views": CLEAN_VIEWS,
@@ -374,6 +391,8 @@ ORACLE_SQL: dict[str, str] = {
     "top_users": TOP_USERS,
     "top_shows_from_log": TOP_SHOWS_FROM_LOG,
     "top_shows_per_day": TOP_SHOWS_PER_DAY,
+    "viewer_retention": VIEWER_RETENTION,
+    "device_switching": DEVICE_SWITCHING,
     "streaming_log_ingest": CLEAN_VIEWS,
     "streaming_viewership_summary": SHOW_DAY_SUMMARY_NO_TS,
     "streaming_daily_engagement": DAILY_ENGAGEMENT_FROM_LOG,

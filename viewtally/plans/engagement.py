@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.operators import engagement as eng
-from viewtally.operators import rankings
+from viewtally.operators import loyalty, rankings
 from viewtally.operators.cleaning import events_only
 from viewtally.plans import inputs
 from viewtally.session import utc_run_timestamp
@@ -79,3 +79,13 @@ def top_shows_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_shows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 most-watched shows of each view date."""
     return rankings.top_shows_per_day(eng.engagement(events(spark, data_dir), ["show_id", "view_date"]))
+
+
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per view date: viewers, those who watched again within 7 days, and the return rate."""
+    return loyalty.viewer_retention(events(spark, data_dir))
+
+
+def device_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per show: viewers, viewers on more than one device type, and those viewers' minutes."""
+    return loyalty.device_switching(events(spark, data_dir))
