@@ -68,3 +68,12 @@ def test_line_accounting_and_summary_laws(spark, data_root):
         assert (s.v, s.m) == (totals.v, totals.m) and s.excess <= 0
     reach = eng.show_reach(ev).where("viewers > viewer_days OR viewer_days > total_views").count()
     assert reach == 0
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
+    from viewtally.__main__ import job_names, main
+
+    assert {"clean_views", "scheduled_refresh", "viewer_retention"} <= set(job_names())
+    out = f"{scratch}/cli-{os.getpid()}"
+    assert main(["top_users", f"{data_root}/sf0.001", "--output", out, "--format", "json"]) == 0
+    assert spark.read.json(out).count() == 10
