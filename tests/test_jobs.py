@@ -187,3 +187,49 @@ def test_weekly_reach_from_stored_states(spark, scratch, data_root):
     stored = reach.weekly_reach_from_sketches(reach.read_daily_sketches(spark, folder))
     direct = reach.weekly_reach_from_sketches(reach.daily_viewer_sketches(ev))
     assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in direct.collect())
+
+
+RECORD_DDL = ("show_id STRING, view_date STRING, total_watch_time BIGINT, total_views BIGINT, unique_users BIGINT, "
+              "avg_duration DOUBLE, processed_ts STRING")
+
+
+def test_merge_replaces_matching_show_days_and_keeps_the_rest(spark):
+    from viewtally.operators.summaries import merge_show_days
+
+    target = spark.createDataFrame([
+        ("S1", "2026-01-01", 10, 1, 1, 10.0, "old"),
+        ("S1", "2026-01-01", 11, 1, None, 11.0, "older"),
+        ("S2", "2026-01-01", 5, 1, None, 5.0, "old"),
+        ("S2", "2026-01-01", 6, 1, 1, 6.0, "old"),
+        ("S3", "2026/01/01", 7, 1, 1, 7.0, "old"),
+    ], RECORD_DDL)
+    source = spark.createDataFrame([
+        ("S1", "2026-01-01", 99, 9, 9, 11.0, "new"),
+        ("S3", "2026-01-01", 1, 1, 1, 1.0, "new"),
+    ], RECORD_DDL)
+    got = sorted(tuple(r) for r in merge_show_days(target, source).collect())
+    assert got == sorted([
+        ("S1", "2026-01-01", 99, 9, 9, 11.0, "new"),
+        ("S3", "2026-01-01", 1, 1, 1, 1.0, "new"),
+        ("S2", "2026-01-01", 5, 1, None, 5.0, "old"),
+        ("S2", "2026-01-01", 6, 1, 1, 6.0, "old"),
+        ("S3", "2026/01/01", 7, 1, 1, 7.0, "old"),
+    ])
+
+
+def test_report_file_lines(spark, scratch):
+    records = spark.createDataFrame([
+        ("S1", "2026-01-01", 45, 3, 2, 15.0, "t"),
+        ("S2", "2026-01-01", 15, 1, None, 15.0, "t"),
+        ("S1", "2026-01-02", 30, 2, 2, 15.0, "t"),
+    ], RECORD_DDL)
+    folder = jobs.write_report(spark, records, f"{scratch}/report-{os.getpid()}", title="Weekly report")
+    lines = [tuple(r) for r in jobs.read_report(spark, folder).orderBy("line_no").collect()]
+    assert [n for n, _ in lines] == [1, 2, 3, 4, 5, 6]
+    text = [t for _, t in lines]
+    assert text[0] == "Weekly report" and text[1] == "=" * 80 and text[2].startswith("Generated: 20")
+    # 90 minutes is 1.5 hours; 15 minutes alone would be 0.25, which rounds half to even to 0.2.
+    assert text[3:] == ["", "Total Watch Time: 1.5 hrs", "Active Shows: 2"]
+    one = spark.createDataFrame([("S9", "2026-01-01", 15, 1, 1, 15.0, "t")], RECORD_DDL)
+    folder = jobs.write_report(spark, one, f"{scratch}/report-one-{os.getpid()}")
+    assert jobs.read_report(spark, folder).where("line_no = 5").first().line == "Total Watch Time: 0.2 hrs"
