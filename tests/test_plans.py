@@ -77,3 +77,13 @@ def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
     out = f"{scratch}/cli-{os.getpid()}"
     assert main(["top_users", f"{data_root}/sf0.001", "--output", out, "--format", "json"]) == 0
     assert spark.read.json(out).count() == 10
+
+
+def test_broadcast_only_behind_a_size_check(spark):
+    from viewtally.operators.joins import broadcast_if_small
+
+    big = spark.range(5000).withColumnRenamed("id", "k")
+    assert broadcast_if_small(big, max_rows=1000) is big
+    small = broadcast_if_small(spark.range(10).withColumnRenamed("id", "k"), max_rows=1000)
+    joined = spark.range(100).withColumnRenamed("id", "k").join(small, "k")
+    assert "BroadcastHashJoin" in plan_text(joined) and joined.count() == 10
