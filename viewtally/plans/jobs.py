@@ -9,6 +9,7 @@ outputs readable.  Library functions take the root as an argument; the
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -124,8 +125,13 @@ def run_view_log_etl(spark: SparkSession, lines: DataFrame, root: str, processed
     # Line counts by outcome, gathered while silver was written (no extra pass over the log).
     run = replace(run, line_counts=dict(observed.get))
     events = read_silver_views(spark, run.silver).select(*EVENT_COLUMNS)
-    for name, df in summaries_from_events(events, run.processed_ts).items():
-        sinks.write_json_lines(df, run.summary_path(name), stem=name if name != "user_summary" else "top_user")
+    # The four summaries are independent jobs over stored silver; submitting them together lets
+    # the scheduler overlap their stages instead of leaving cores idle between small jobs.
+    writes = [(df, run.summary_path(name), "top_user" if name == "user_summary" else name)
+              for name, df in summaries_from_events(events, run.processed_ts).items()]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(sinks.write_json_lines, *w) for w in writes]:
+            done.result()
     sinks.mark_complete(spark, run.folder, run_id)
     return run
 
