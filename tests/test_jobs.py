@@ -233,3 +233,13 @@ def test_report_file_lines(spark, scratch):
     one = spark.createDataFrame([("S9", "2026-01-01", 15, 1, 1, 15.0, "t")], RECORD_DDL)
     folder = jobs.write_report(spark, one, f"{scratch}/report-one-{os.getpid()}")
     assert jobs.read_report(spark, folder).where("line_no = 5").first().line == "Total Watch Time: 0.2 hrs"
+
+
+def test_analytics_without_raw_log_keeps_earlier_raw_table(spark, scratch):
+    records = spark.createDataFrame([("S1", "2026-01-01", 120, 4, 3, 30.0, "t")], RECORD_DDL)
+    jobs.run_sql_analytics(spark, records, lines_df(spark, LOG), f"{scratch}/sql-{os.getpid()}")
+    before = spark.table("raw_logs").count()
+    result = jobs.run_sql_analytics(spark, records, None, f"{scratch}/sql-{os.getpid()}")
+    assert [tuple(r) for r in result.top_shows.collect()] == [("S1", 120, 2.0, 4, 3)]
+    assert [tuple(r) for r in result.daily_engagement.collect()] == [("2026-01-01", 4, 120, 2.0)]
+    assert spark.table("raw_logs").count() == before == 7

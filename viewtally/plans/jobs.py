@@ -236,24 +236,28 @@ class AnalyticsResult:
     daily_engagement: DataFrame
 
 
-def run_sql_analytics(spark: SparkSession, records: DataFrame, lines: DataFrame, root: str) -> AnalyticsResult:
+def run_sql_analytics(spark: SparkSession, records: DataFrame, lines: DataFrame | None, root: str) -> AnalyticsResult:
     """Publish the show-day records and the raw log as tables, then run the two named queries in order.
 
     ``viewership_summary`` is stored in a fresh folder before it is published;
     ``raw_logs`` is published as a view over the log itself, which avoids
-    copying the whole raw log.
+    copying the whole raw log.  Without a log (``lines`` is None) an earlier
+    ``raw_logs`` table is left as it is.
     """
     run_id = new_run_id()
     publish_table(records.select(*RECORD_COLUMNS), "viewership_summary",
                   sinks.run_folder(root, "tables/viewership_summary", run_id))
-    publish_table(raw_log_rows(lines), "raw_logs")
+    if lines is not None:
+        publish_table(raw_log_rows(lines), "raw_logs")
     return AnalyticsResult(spark.sql(TOP_SHOWS_SQL), spark.sql(DAILY_ENGAGEMENT_SQL))
 
 
 def summary_sql_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytics job over the stored summary shards; returns the top-shows result."""
     records = load_summary_records(inputs.summary_shards(spark, data_dir))
-    return run_sql_analytics(spark, records, inputs.view_log(spark, data_dir), output_root(spark)).top_shows
+    has_log = sinks.path_exists(spark, inputs.table_path(data_dir, "view_log"))
+    lines = inputs.view_log(spark, data_dir) if has_log else None
+    return run_sql_analytics(spark, records, lines, output_root(spark)).top_shows
 
 
 def raw_logs_table(spark: SparkSession, data_dir: str) -> DataFrame:
