@@ -7,8 +7,9 @@ import os
 from conftest import lines_df
 from pyspark.sql import functions as F
 
+from viewtally.operators import catalog as cat
 from viewtally.operators import engagement as eng
-from viewtally.operators.cleaning import classify_lines, events_only
+from viewtally.operators.cleaning import classify_lines, clean_events, clean_views, events_only
 from viewtally.plans import catalog, cleaning, engagement, inputs, refresh, summaries
 
 
@@ -87,3 +88,28 @@ def test_broadcast_only_behind_a_size_check(spark):
     small = broadcast_if_small(spark.range(10).withColumnRenamed("id", "k"), max_rows=1000)
     joined = spark.range(100).withColumnRenamed("id", "k").join(small, "k")
     assert "BroadcastHashJoin" in plan_text(joined) and joined.count() == 10
+
+
+def test_shuffle_join_fallbacks_agree_with_broadcasts(spark):
+    # Made-up log in which one show and one viewer hold a third of all rows.
+    files = {}
+    for f in range(6):
+        rows = ["user_id,show_id,duration_minutes,device_type,view_date"]
+        for i in range(90):
+            hot = i % 3 == 0
+            rows.append(f"{'U0' if hot else f'U{i}'},{'S0' if hot else f'S{i % 7}'},{i},TV,2026-01-0{1 + f % 3}")
+        files[f"view_log_2026-01-0{1 + f % 3}_{f:04d}.csv"] = rows
+    lines = lines_df(spark, files)
+    shows = spark.createDataFrame(
+        [(f"S{i}", f"title {i}", f" genre{i % 3} ", 2020, 1, "en", "2026-01-01 00:00:00") for i in range(7)],
+        "show_id STRING, title STRING, genre STRING, release_year INT, episode_count INT, language STRING, "
+        "updated_at STRING").withColumn("updated_at", F.to_timestamp("updated_at"))
+    by_broadcast = sorted(tuple(r) for r in clean_views(lines).collect())
+    by_shuffle = sorted(tuple(r) for r in clean_events(classify_lines(lines, max_broadcast_files=1)).collect())
+    assert by_broadcast == by_shuffle and len(by_broadcast) == 6 * 90
+    ev = events_only(lines)
+    a = sorted(tuple(r) for r in cat.genre_summary_from_catalog(ev, shows).collect())
+    b = sorted(tuple(r) for r in cat.with_catalog_genre(ev, shows, max_broadcast_shows=1).groupBy("genre").agg(
+        *eng.metric_aggs()).collect())
+    assert a == b
+    assert dict((g, v) for g, _, v, _ in a)["genre0"] == 6 * 30 + 6 * sum(1 for i in range(90) if i % 3 and i % 7 in (0, 3, 6))
