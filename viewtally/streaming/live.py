@@ -6,7 +6,8 @@ micro-batch costs in proportion to its own rows.  No date is ever closed, so
 the aggregations keep every key (no watermark) and run in update mode: each
 micro-batch writes only the keys it changed, with their new totals, into
 ``batch_id=<n>``.  The current result takes every key's row from the newest
-complete batch that holds it.
+complete batch that holds it; ``compact_live_aggregate`` stores that result up
+to a batch so later reads scan only the compaction and the batches after it.
 
 Distinct viewers are counted exactly: a second query drops repeated
 (key, viewer) pairs with ``dropDuplicates`` and counts what is left.  Two
@@ -107,9 +108,47 @@ def run_live_aggregate(spark: SparkSession, paths: IngestPaths, agg: LiveAggrega
             raise q.exception()
 
 
-def _complete_batches(spark: SparkSession, folder: str) -> list[str]:
+def _complete_batches(spark: SparkSession, folder: str, after: int = -1) -> list[str]:
     return [f"{folder}/{name}" for name in sinks.list_names(spark, folder)
-            if name.startswith("batch_id=") and sinks.path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+            if name.startswith("batch_id=") and int(name.split("=", 1)[1]) > after
+            and sinks.path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
+def _latest_compaction(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    done = [int(n.split("=", 1)[1]) for n in sinks.list_names(spark, f"{folder}/_compacted")
+            if n.startswith("upto=") and sinks.path_exists(spark, f"{folder}/_compacted/{n}/_SUCCESS")]
+    return (max(done), f"{folder}/_compacted/upto={max(done)}") if done else None
+
+
+def _current_part(spark: SparkSession, agg: LiveAggregate, folder: str, part: str) -> tuple[DataFrame, int]:
+    """Newest totals per key from the latest compaction plus the update batches after it."""
+    compacted = _latest_compaction(spark, folder)
+    upto = compacted[0] if compacted else -1
+    batches = _complete_batches(spark, folder, after=upto)
+    frames = []
+    if compacted:
+        frames.append(spark.read.parquet(compacted[1]))
+    if batches:
+        frames.append(spark.read.option("basePath", folder).parquet(*batches))
+    if not frames:
+        return _empty_part(spark, agg, part), upto
+    updates = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    values = [c for c in updates.columns if c not in agg.keys and c != "batch_id"]
+    # Each key's newest totals: a partial aggregate per key over the update batches.
+    latest = F.max_by(F.struct(*values), "batch_id").alias("v")
+    newest = max([upto] + [int(b.rsplit("=", 1)[1]) for b in batches])
+    return updates.groupBy(*agg.keys).agg(latest).select(*agg.keys, "v.*"), newest
+
+
+def compact_live_aggregate(spark: SparkSession, paths: IngestPaths, agg: LiveAggregate) -> None:
+    """Store each key's current totals as one compaction, so readers skip the batches it covers."""
+    for part in ("metrics", "distinct"):
+        folder = _snapshots(paths, agg, part)
+        current, newest = _current_part(spark, agg, folder, part)
+        if newest < 0 or (_latest_compaction(spark, folder) or (-1,))[0] == newest:
+            continue
+        current.withColumn("batch_id", F.lit(newest)).write.mode("overwrite").parquet(
+            f"{folder}/_compacted/upto={newest}")
 
 
 def _key_type(key: str) -> str:
@@ -124,18 +163,8 @@ def _empty_part(spark: SparkSession, agg: LiveAggregate, part: str) -> DataFrame
 
 def read_live_aggregate(spark: SparkSession, paths: IngestPaths, agg: LiveAggregate) -> DataFrame:
     """The current result of ``agg``: keys, row metrics and the distinct count, joined on the keys."""
-    parts = {}
-    for part in ("metrics", "distinct"):
-        folder = _snapshots(paths, agg, part)
-        batches = _complete_batches(spark, folder)
-        if not batches:
-            parts[part] = _empty_part(spark, agg, part)
-            continue
-        updates = spark.read.option("basePath", folder).parquet(*batches)
-        values = [c for c in updates.columns if c not in agg.keys and c != "batch_id"]
-        # Each key's newest totals: a partial aggregate per key over the update batches.
-        latest = F.max_by(F.struct(*values), "batch_id").alias("v")
-        parts[part] = updates.groupBy(*agg.keys).agg(latest).select(*agg.keys, "v.*")
+    parts = {part: _current_part(spark, agg, _snapshots(paths, agg, part), part)[0]
+             for part in ("metrics", "distinct")}
     metrics, distinct = parts["metrics"], parts["distinct"]
     # Both sides hold one row per key; null-safe keys keep rows whose key is null (an undated file).
     cond = [metrics[k].eqNullSafe(distinct[k]) for k in agg.keys]
