@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and its parents) if it does not exist yet."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def rename_folder(spark: SparkSession, src: str, dst: str) -> None:
     """Move a folder this run just wrote to its final name (one rename, atomic on HDFS-like stores)."""
     fs, src_path = _fs_and_path(spark, src)

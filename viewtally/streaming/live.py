@@ -56,6 +56,8 @@ REJECT_COUNTS = LiveAggregate("rejects", ("export_date", "reject_reason"), "reje
 
 
 def _stream(spark: SparkSession, paths: IngestPaths, agg: LiveAggregate) -> DataFrame:
+    # The ingest may not have written its first batch yet; the stream then starts on an empty folder.
+    sinks.make_folder(spark, paths.events if agg.source == "events" else paths.rejects)
     if agg.source == "events":
         return spark.readStream.schema(EVENTS_STREAM_DDL).parquet(paths.events)
     rejects = spark.readStream.schema(REJECTS_STREAM_DDL).parquet(paths.rejects)
