@@ -81,3 +81,17 @@ def test_odd_rows(spark, data_root, name):
 @pytest.mark.parametrize("name", LARGER)
 def test_mid_size(spark, data_root, name):
     _check(spark, f"{data_root}/sf0.01", name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_refresh_entry_points(spark, data_root, folder):
+    from viewtally.plans import refresh
+    from viewtally.plans.duckdb_sql import DAILY_PARTITION_REFRESH_ROWS, LATE_FILE_REFRESH_ROWS
+
+    data_dir = f"{data_root}/{folder}"
+    for fn, sql in ((refresh.daily_partition_refresh, DAILY_PARTITION_REFRESH_ROWS),
+                    (refresh.late_file_refresh, LATE_FILE_REFRESH_ROWS)):
+        _, expected = compare.duckdb_rows(data_dir, sql)
+        got = [tuple(r)[:6] for r in fn(spark, data_dir).collect()]
+        problem = compare.diff(got, expected, False)
+        assert problem is None, (fn.__name__, problem)

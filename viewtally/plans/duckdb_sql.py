@@ -346,6 +346,28 @@ SELECT show_id, count(*) AS viewers, count(*) FILTER (WHERE devices > 1) AS mult
        CAST(coalesce(sum(minutes) FILTER (WHERE devices > 1), 0) AS BIGINT) AS multi_device_minutes
 FROM per_viewer GROUP BY show_id"""
 
+# The refresh entry points stamp rows with the run's time, so these statements leave processed_ts out
+# and are compared on the other columns only.
+_SHOW_DAY_VALUES = ("CAST(sum(duration_minutes) AS BIGINT) AS total_watch_time, count(*) AS total_views, "
+                    "count(DISTINCT user_id) AS unique_users, "
+                    "printf('%.2f', sum(duration_minutes) / count(*))::DOUBLE AS avg_duration")
+DAILY_PARTITION_REFRESH_ROWS = CLEANING_CTE + f""", latest AS (
+  SELECT max({_as_date('view_date')}) AS d FROM clean
+)
+SELECT show_id, view_date, {_SHOW_DAY_VALUES}
+FROM clean, latest WHERE view_date = strftime(latest.d, '%Y-%m-%d') GROUP BY show_id, view_date"""
+LATE_FILE_REFRESH_ROWS = CLEANING_CTE + f""", dated AS (
+  SELECT *, {EXPORT_DATE_SQL} AS export_date FROM clean
+), latest AS (
+  SELECT max(export_date) AS e FROM dated
+), touched AS (
+  SELECT DISTINCT view_date FROM dated, latest
+  WHERE starts_with(file_name, 'view_log_' || strftime(latest.e, '%Y-%m-%d') || '_')
+)
+SELECT show_id, view_date, {_SHOW_DAY_VALUES}
+FROM dated WHERE export_date IS NOT NULL AND view_date IN (SELECT view_date FROM touched)
+GROUP BY show_id, view_date"""
+
 # Query name -> statement.  Streaming results equal their batch counterparts once every file has arrived.
 ORACLE_SQL: dict[str, str] = {
     "clean_views": CLEAN_VIEWS,
