@@ -95,3 +95,18 @@ def test_refresh_entry_points(spark, data_root, folder):
         got = [tuple(r)[:6] for r in fn(spark, data_dir).collect()]
         problem = compare.diff(got, expected, False)
         assert problem is None, (fn.__name__, problem)
+
+
+@pytest.mark.parametrize("name", ["viewership_summary", "view_log_etl", "show_day_merge"])
+def test_run_stamped_queries(spark, data_root, name):
+    from viewtally.plans.duckdb_sql import SHOW_DAY_MERGE_ROWS, SHOW_DAY_SUMMARY_NO_TS
+
+    data_dir = f"{data_root}/sf0.001"
+    fn = {"viewership_summary": engagement.viewership_summary, "view_log_etl": jobs.view_log_etl,
+          "show_day_merge": jobs.show_day_merge}[name]
+    sql = SHOW_DAY_MERGE_ROWS if name == "show_day_merge" else SHOW_DAY_SUMMARY_NO_TS
+    _, expected = compare.duckdb_rows(data_dir, sql)
+    df = fn(spark, data_dir)
+    assert df.columns[-1] == "processed_ts"
+    problem = compare.diff([tuple(r)[:6] for r in df.collect()], expected, False)
+    assert problem is None, problem

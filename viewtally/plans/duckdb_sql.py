@@ -368,6 +368,14 @@ SELECT show_id, view_date, {_SHOW_DAY_VALUES}
 FROM dated WHERE export_date IS NOT NULL AND view_date IN (SELECT view_date FROM touched)
 GROUP BY show_id, view_date"""
 
+SHOW_DAY_MERGE_ROWS = _FRESH_AND_STORED + f""", source AS (
+  SELECT show_id, view_date, {_SHOW_DAY_VALUES} FROM clean GROUP BY show_id, view_date
+)
+SELECT * FROM source
+UNION ALL
+SELECT r.show_id, r.view_date, r.total_watch_time, r.total_views, r.unique_users, r.avg_duration
+FROM records r WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.show_id = r.show_id AND s.view_date = r.view_date)"""
+
 # Query name -> statement.  Streaming results equal their batch counterparts once every file has arrived.
 ORACLE_SQL: dict[str, str] = {
     "clean_views": CLEAN_VIEWS,
