@@ -243,3 +243,18 @@ def test_analytics_without_raw_log_keeps_earlier_raw_table(spark, scratch):
     assert [tuple(r) for r in result.top_shows.collect()] == [("S1", 120, 2.0, 4, 3)]
     assert [tuple(r) for r in result.daily_engagement.collect()] == [("2026-01-01", 4, 120, 2.0)]
     assert spark.table("raw_logs").count() == before == 7
+
+
+def test_reach_estimates_ignore_partitioning(spark, data_root):
+    ev = events_only(inputs.view_log(spark, f"{data_root}/sf0.001"))
+    shuffled = ev.repartition(5, "user_id").sortWithinPartitions(F.col("duration_minutes").desc())
+    for df in (reach.show_reach_approx, lambda e: reach.weekly_reach_from_sketches(reach.daily_viewer_sketches(e))):
+        assert sorted(tuple(r) for r in df(ev).collect()) == sorted(tuple(r) for r in df(shuffled.coalesce(1)).collect())
+        assert sorted(tuple(r) for r in df(ev).collect()) == sorted(tuple(r) for r in df(shuffled).collect())
+    weekly = {(r.show_id, r.week_start): r.total_views
+              for r in reach.weekly_reach_from_sketches(reach.daily_viewer_sketches(ev)).collect()}
+    dated = ev.where(F.col("view_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")).withColumn(
+        "d", F.try_to_date("view_date", "yyyy-MM-dd")).where(F.col("d").isNotNull())
+    exact = {(r.show_id, r.w): r.n for r in dated.groupBy(
+        "show_id", F.next_day(F.date_sub("d", 7), "Mon").alias("w")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert weekly == exact
