@@ -100,3 +100,28 @@ def test_matches_plain_python(spark, data_root, folder):
     rows = [(r["file_name"], r["line_no"], r["line"]) for r in pq.read_table(path).to_pylist()]
     expected = bf.classify(rows)
     assert got == expected
+
+
+def test_header_audit_cases(spark):
+    from viewtally.operators.audits import header_audit
+
+    firsts = {
+        "a.csv": HEADER,
+        "b.csv": "\ufeffUSER_ID , Show_Id,duration_minutes,device_type,view_date\r",
+        "c.csv": HEADER + ",genre",
+        "d.csv": "U1,S1,5,TV,2026-01-01",
+        "e.csv": "U1,S1,x,TV,2026-01-01",
+        "f.csv": "",
+        "g.csv": HEADER + ",extra",
+    }
+    got = {r.file_name: (r.first_line, r.has_header, r.lost_record)
+           for r in header_audit(lines_df(spark, {k: [v, "U2,S2,1,TV,2026-01-02"] for k, v in firsts.items()})).collect()}
+    assert got == {
+        "a.csv": (HEADER, True, False),
+        "b.csv": (firsts["b.csv"], True, False),
+        "c.csv": (HEADER + ",genre", True, False),
+        "d.csv": ("U1,S1,5,TV,2026-01-01", False, True),
+        "e.csv": ("U1,S1,x,TV,2026-01-01", False, False),
+        "f.csv": ("", False, False),
+        "g.csv": (HEADER + ",extra", False, False),
+    }
