@@ -45,15 +45,16 @@ def _with(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def template_windows(texts: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """(key, pos, window, slot) per run of ``size`` tokens: its template's hash, and the first token if that is a placeholder."""
+    """(key, pos, window, first, last) per run of ``size`` tokens: its template's hash, and its end tokens where they are placeholders."""
     tokens = _with(texts.select(key, text), "tokens", F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))).drop(text)
     templates = _with(tokens.where(F.size("tokens") >= size), "template", _template(F.col("tokens")))
     starts = F.sequence(F.lit(1), F.size("template") - size + 1)
-    is_slot = lambda word: word.isin(NUMBER, NAME, UNIT)
+    slot = lambda i: F.when(F.get("template", i).isin(NUMBER, NAME, UNIT), F.get("tokens", i))
     window = lambda i: F.struct(
         (i - 1).alias("pos"),
         F.xxhash64(F.slice("template", i, size)).alias("window"),
-        F.when(is_slot(F.get("template", i - 1)), F.get("tokens", i - 1)).alias("slot"),
+        slot(i - 1).alias("first"),
+        slot(i + size - 2).alias("last"),
     )
     return templates.select(key, F.inline(F.transform(starts, window)))
 
@@ -68,13 +69,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     """
     items = stored(template_windows(benchmark.select("item_id", "text"), "item_id", "text", size))
     totals = items.groupBy("item_id").agg(F.countDistinct("pos").alias("total"))
-    wanted = items.select("item_id", F.col("pos").alias("item_pos"), "window", F.col("slot").alias("item_slot"))
+    wanted = items.select("item_id", F.col("pos").alias("item_pos"), "window", F.col("first").alias("item_first"), F.col("last").alias("item_last"))
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     found = template_windows(documents.select(key, text), key, text, size).join(wanted, "window")
+    values = lambda end: F.collect_set(F.when(F.col(end).isNotNull(), F.struct(F.col(f"item_{end}").alias("item_slot"), F.col(end).alias("slot"))))
     runs = (
         found.groupBy(key, "item_id", (F.col("pos") - F.col("item_pos")).alias("shift"))
-        .agg(F.collect_set("item_pos").alias("places"), F.collect_set(F.when(F.col("slot").isNotNull(), F.struct("item_slot", "slot"))).alias("slots"))
+        .agg(F.collect_set("item_pos").alias("places"), F.array_union(values("first"), values("last")).alias("slots"))
         .where(F.size("places") > 1)
     )
     matched = runs.groupBy(key, "item_id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),

@@ -49,12 +49,20 @@ def likeness(first: Sequence[str], second: Sequence[str]) -> np.ndarray:
 def add_fingerprint(documents: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of every whole text."""
     workers_find_package(documents)
-    digest = F.pandas_udf(lambda texts: pd.Series([fingerprint(t) for t in texts], dtype=object), "string", F.PandasUDFType.SCALAR)
+
+    @F.pandas_udf("string")
+    def digest(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t) for t in texts], dtype=object)
+
     return documents.withColumn(output, digest(F.col(text)))
 
 
 def add_likeness(pairs: DataFrame, first: str, second: str, output: str) -> DataFrame:
     """Add the likeness of two fingerprint columns (neither null)."""
     workers_find_package(pairs)
-    compare = F.pandas_udf(lambda a, b: pd.Series(likeness(a.tolist(), b.tolist())), "double", F.PandasUDFType.SCALAR)
+
+    @F.pandas_udf("double")
+    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(likeness(a.tolist(), b.tolist()))
+
     return pairs.withColumn(output, compare(F.col(first), F.col(second)))

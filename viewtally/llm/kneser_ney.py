@@ -228,15 +228,12 @@ def _discounted(counts: np.ndarray, steps: tuple[float, float, float]) -> np.nda
     return np.maximum(counts - np.array([0.0, *steps])[np.minimum(counts, 3)], 0)
 
 
-def score_texts(texts: Sequence[str | None], model: Model) -> pd.DataFrame:
-    """Token counts and log10 probabilities of whole texts, under the model and under add-one word frequencies."""
-    tokens, sizes = hash_tokens(texts)
+def chances(before: np.ndarray, tokens: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each token after the one before it, and how often the token occurs in training."""
     distinct, back = np.unique(tokens, return_inverse=True)
     word = _find(model, "words", distinct % np.uint64(model.shards), distinct, "word_sums", 2)[back]
-    before = _contexts(tokens, sizes)
-    pair, pair_back = np.unique(_pair_key(before, tokens), return_inverse=True)
-    shard = np.empty(len(pair), np.uint64)
-    shard[pair_back] = before % np.uint64(model.shards)
+    pair, place, pair_back = np.unique(_pair_key(before, tokens), return_index=True, return_inverse=True)
+    shard = before[place] % np.uint64(model.shards)
     pair_count = (_find(model, "once", shard, pair, None, 1) + _find(model, "more", shard, pair, "counts", 1))[pair_back, 0]
     contexts, context_back = np.unique(before, return_inverse=True)
     context = _find(model, "contexts", contexts % np.uint64(model.shards), contexts, "context_sums", 4)[context_back]
@@ -245,11 +242,16 @@ def score_texts(texts: Sequence[str | None], model: Model) -> pd.DataFrame:
     lower = _discounted(word[:, 1], model.word_discounts) / max(model.continuations, 1) + model.backoff * unknown
     total = np.maximum(context[:, 0], 1)
     weight = np.where(context[:, 0] > 0, context[:, 1:] @ np.array(model.pair_discounts) / total, 1.0)
-    chance = _discounted(pair_count, model.pair_discounts) / total + weight * lower
-    base = (word[:, 0] + 1) / (model.tokens + model.vocabulary + 1)
-    starts = np.cumsum(sizes) - sizes
-    per_text = lambda values: np.add.reduceat(values, starts)
-    return pd.DataFrame({"n_tokens": sizes, "n_known": per_text((word[:, 0] > 0).astype(np.int64)),
+    return _discounted(pair_count, model.pair_discounts) / total + weight * lower, word[:, 0]
+
+
+def score_texts(texts: Sequence[str | None], model: Model) -> pd.DataFrame:
+    """Token counts and log10 probabilities of whole texts, under the model and under add-one word frequencies."""
+    tokens, sizes = hash_tokens(texts)
+    chance, count = chances(_contexts(tokens, sizes), tokens, model)
+    base = (count + 1) / (model.tokens + model.vocabulary + 1)
+    per_text = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
+    return pd.DataFrame({"n_tokens": sizes, "n_known": per_text((count > 0).astype(np.int64)),
                          "base_score": per_text(np.log10(base)), "score": per_text(np.log10(chance))})
 
 
