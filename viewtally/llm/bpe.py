@@ -56,7 +56,7 @@ class ChunkEncoder:
     Ids are bytes: little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, tokenizer: Tokenizer, average_chunk: int = 512, kept_chars: int = 8_000_000, kept_words: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, average_chunk: int = 512, kept_chars: int = 4_000_000, kept_words: int = 400_000):
         self.tokenizer = tokenizer
         self.average_chunk = average_chunk
         self.kept_chars, self.kept_words = kept_chars, kept_words
@@ -141,7 +141,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, text: str = "text",
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = worker_encoder(SparkFiles.get(file_name), average_chunk)
         for texts in batches:
-            ids = encoder.encode(texts.tolist())
+            ids = [i for start in range(0, len(texts), 500) for i in encoder.encode(texts.iloc[start:start + 500].tolist())]
             yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]})
 
     return documents.withColumn("_encoded", encode(F.col(text))).select("*", "_encoded.*").drop("_encoded")

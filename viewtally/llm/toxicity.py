@@ -26,8 +26,8 @@ WORD = re.compile(r"[^\W\d_]+")
 class Settings:
     """Training parameters; the sample holds about ``documents_per_label`` toxic and as many clean texts."""
 
-    documents_per_label: int = 3000
-    max_chars: int = 20_000
+    documents_per_label: int = 2500
+    max_chars: int = 10_000
     buckets: int = 1 << 16
     dimensions: int = 8
     passage_words: int = 4
@@ -67,20 +67,27 @@ def subwords(words: Sequence[str], buckets: int) -> tuple[np.ndarray, np.ndarray
         if n >= 3:
             inside = left[: len(rolling)] >= n
             mixed = rolling[inside] * np.uint64(0x9E3779B97F4A7C15)
-            grams.append((mixed >> np.uint64(40)).astype(np.int64) % buckets)
+            grams.append(((mixed >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32))
             owners.append(word[: len(rolling)][inside])
     grams, owners = np.concatenate(grams), np.concatenate(owners)
     return grams[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(marked))
 
 
-def _presence_log_odds(buckets: np.ndarray, text_of: np.ndarray, y: np.ndarray, n_buckets: int, prior: float = 10.0) -> np.ndarray:
+def _presence_log_odds(texts: Sequence[np.ndarray], bag: np.ndarray, bag_start: np.ndarray, bag_size: np.ndarray, y: np.ndarray,
+                       n_buckets: int, prior: float = 10.0) -> np.ndarray:
     """Smoothed log-odds of each subword's presence in toxic against clean texts: the embeddings' starting point."""
-    pairs = np.unique(text_of.astype(np.int64) * n_buckets + buckets)
-    seen_label = y[pairs // n_buckets]
-    toxic = np.bincount(pairs % n_buckets, seen_label, n_buckets)
-    clean = np.bincount(pairs % n_buckets, 1 - seen_label, n_buckets)
+    seen = np.zeros((2, n_buckets))
+    for ids, label in zip(texts, y):
+        words = np.unique(ids)
+        seen[int(label), np.unique(bag[_covered(bag_start[words], bag_size[words])[0]])] += 1
     share = y.mean()
-    return np.log((toxic + prior * share) / share) - np.log((clean + prior * (1 - share)) / (1 - share))
+    return np.log((seen[1] + prior * share) / share) - np.log((seen[0] + prior * (1 - share)) / (1 - share))
+
+
+def _covered(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions covered by the given ranges, and which range each belongs to."""
+    row = np.repeat(np.arange(len(starts)), sizes)
+    return np.arange(len(row)) - _starts(sizes)[row] + starts[row], row
 
 
 def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Settings()) -> Model:
@@ -100,8 +107,11 @@ def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Sett
     if not len(y) or y.min() == y.max():
         return Model(np.zeros(settings.buckets, np.float32), 20.0 if len(y) and y[0] else -20.0, settings.passage_words)
 
-    bag, bag_size = subwords(list(word_ids), settings.buckets)
+    words = list(word_ids)
+    parts = [subwords(words[i:i + 20_000], settings.buckets) for i in range(0, len(words), 20_000)]
+    bag, bag_size = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
     bag_start = _starts(bag_size)
+    del parts, words, word_ids
     n_words = np.array([len(k) for k in kept])
     tokens, text_start = np.concatenate(kept), _starts(n_words)
     passages = [np.arange(s, s + n, settings.passage_words) for s, n in zip(text_start, n_words)]
@@ -110,14 +120,7 @@ def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Sett
     passage_text = np.repeat(np.arange(len(y)), [len(p) for p in passages])
     first_passage = np.flatnonzero(np.diff(passage_text, prepend=-1))
 
-    def expand(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions covered by the given ranges, and which range each belongs to."""
-        row = np.repeat(np.arange(len(starts)), sizes)
-        return np.arange(len(row)) - _starts(sizes)[row] + starts[row], row
-
-    own, own_text = expand(bag_start[tokens], bag_size[tokens])
-    log_odds = _presence_log_odds(bag[own], np.repeat(np.arange(len(y)), n_words)[own_text], y, settings.buckets)
-    del own, own_text
+    log_odds = _presence_log_odds(kept, bag, bag_start, bag_size, y, settings.buckets)
     rng = np.random.default_rng(settings.seed)
     direction = np.ones(settings.dimensions) / np.sqrt(settings.dimensions)
     embeddings = log_odds[:, None] * direction * settings.passage_words + rng.normal(0, 0.01, (settings.buckets, settings.dimensions))
@@ -126,13 +129,13 @@ def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Sett
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in (embeddings, head, bias)]
     for step in range(settings.epochs):
         if step % settings.epochs_per_choice == 0:
-            margin = (embeddings @ (head[:, 1] - head[:, 0]))[bag]
+            margin = (embeddings @ (head[:, 1] - head[:, 0])).astype(np.float32)[bag]
             word_margin = np.add.reduceat(margin, bag_start) / bag_size
             passage_margin = np.add.reduceat(word_margin[tokens], passage_start) / passage_size
             chosen = np.lexsort((-passage_margin, passage_text))[first_passage]
-            place, row = expand(passage_start[chosen], passage_size[chosen])
+            place, row = _covered(passage_start[chosen], passage_size[chosen])
             words = tokens[place]
-            place, token = expand(bag_start[words], bag_size[words])
+            place, token = _covered(bag_start[words], bag_size[words])
             buckets, text_row = bag[place], row[token]
             weight = 1 / (bag_size[words][token] * passage_size[chosen][text_row])
             row_start = np.flatnonzero(np.diff(text_row, prepend=-1))
@@ -185,8 +188,11 @@ def toxicity_score(documents: DataFrame, model: Model, text: str = "text", outpu
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         word_logits: dict[str, float] = {}
         for texts in batches:
-            yield pd.Series(score_texts(texts.tolist(), model, word_logits))
-            if len(word_logits) > 500_000:
-                word_logits.clear()
+            scores = []
+            for start in range(0, len(texts), 500):
+                scores.append(score_texts(texts.iloc[start:start + 500].tolist(), model, word_logits))
+                if len(word_logits) > 500_000:
+                    word_logits.clear()
+            yield pd.Series(np.concatenate(scores) if scores else [], dtype="float64")
 
     return documents.withColumn(output, score(F.col(text)))
