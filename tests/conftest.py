@@ -28,7 +28,7 @@ def spark(scratch):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("viewtally.output.dir", f"{scratch}/out")
+        .config("spark.viewtally.output.dir", f"{scratch}/out")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -42,9 +42,3 @@ def spark(scratch):
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"].rstrip("/")
-
-
-def lines_df(spark, files: dict[str, list[str]]):
-    """View-log rows (file_name, line_no, line) from files given as lists of lines."""
-    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import lines_df
+from log_lines import lines_df
+from pyspark.sql import functions as F
 
 import brute_force as bf
+from viewtally.functions.numbers import parse_duration
 from viewtally.operators.cleaning import classify_lines, clean_views, rejected_lines
+from viewtally.sources.summary_shards import load_summary_records
 from viewtally.sources.view_log import read_view_log
 
 HEADER = "user_id,show_id,duration_minutes,device_type,view_date"
@@ -125,3 +128,17 @@ def test_header_audit_cases(spark):
         "f.csv": ("", False, False),
         "g.csv": (HEADER + ",extra", False, False),
     }
+
+
+def test_long_whole_durations_are_exact(spark):
+    values = ["9007199254740993", "9223372036854775807", "9223372036854775808", "9007199254740993.5"]
+    rows = spark.createDataFrame([(v,) for v in values], "v STRING").select(parse_duration(F.col("v")).alias("n")).collect()
+    assert [r["n"] for r in rows] == [9007199254740993, 9223372036854775807, None, 9007199254740993]
+
+
+@pytest.mark.parametrize("line", ['{"show_id": "S1"} extra', '{"show_id": "S1"} {"show_id": "S2"}', "{'show_id': 'S1'}", '{"show_id": "S1"}, {"show_id": "S2"}'])
+def test_invalid_shard_lines_fail_the_load(spark, line):
+    """Lines made up for the test: each must fail, even if only the rows are counted."""
+    shard = spark.createDataFrame([("viewership_summary-r-0-of-1.json", 1, line)], "file_name STRING, line_no BIGINT, line STRING")
+    with pytest.raises(Exception):
+        load_summary_records(shard).count()

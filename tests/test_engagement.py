@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import lines_df
+from log_lines import lines_df
 from pyspark.sql import functions as F
 
 from viewtally.functions.numbers import round_half_even_exact

@@ -6,7 +6,7 @@ import json
 import os
 
 import pytest
-from conftest import lines_df
+from log_lines import lines_df
 from pyspark.sql import functions as F
 
 from viewtally.operators import engagement as eng

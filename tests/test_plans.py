@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import lines_df
+from log_lines import lines_df
 from pyspark.sql import functions as F
 
 from viewtally.operators import catalog as cat

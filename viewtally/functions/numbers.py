@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 DECIMAL_NUMBER = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?\z"
 
-PLAIN_INTEGER = r"^[+-]?[0-9]{1,15}\z"
+PLAIN_INTEGER = r"^[+-]?[0-9]{1,19}\z"
 
 # 2**63 as a double: values at or above it, or below -2**63, do not fit BIGINT.
 _TWO_POW_63 = 9.223372036854775808e18
@@ -53,10 +53,12 @@ def parse_duration(stripped: Column) -> Column:
     give null; ``12.9`` gives 12 and ``-3.9`` gives -3.
     """
     text = ascii_digits(stripped)
-    value = F.regexp_replace(text, "_", "").try_cast("double")
+    digits = F.regexp_replace(text, "_", "")
+    value = digits.try_cast("double")
     fits = (value >= F.lit(-_TWO_POW_63)) & (value < F.lit(_TWO_POW_63))
-    general = F.when(text.rlike(DECIMAL_NUMBER) & fits, value.cast("bigint"))
-    # Plain integers of up to 15 digits are exact as doubles, so they can be cast directly.
+    exact = digits.try_cast("decimal(38,18)").try_cast("bigint")
+    general = F.when(text.rlike(DECIMAL_NUMBER) & fits, F.coalesce(exact, value.try_cast("bigint")))
+    # Plain integers are cast directly: doubles are exact only up to 15 digits.
     return F.when(text.rlike(PLAIN_INTEGER), text.try_cast("bigint")).otherwise(general)
 
 

@@ -39,8 +39,8 @@ REJECT_REASONS = (TOO_FEW_FIELDS, BAD_DURATION)
 
 
 def first_line_numbers(lines: DataFrame) -> DataFrame:
-    """``file_name, first_line_no``: the smallest line number of every file (partial aggregation, one row per file)."""
-    return lines.groupBy("file_name").agg(F.min("line_no").alias("first_line_no"))
+    """``file_name, first_line_no`` of files whose smallest line number is not 1: normally none."""
+    return lines.groupBy("file_name").agg(F.min("line_no").alias("first_line_no")).where("first_line_no <> 1")
 
 
 def record_columns(body: Column) -> dict[str, Column]:
@@ -84,10 +84,10 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = DEFAULT_BROADCAS
     ``bad_duration``.
     """
     firsts = broadcast_if_small(first_line_numbers(lines), max_broadcast_files)
-    with_first = lines.join(firsts, "file_name").withColumn("body", drop_one_trailing_cr(F.col("line")))
+    with_first = lines.join(firsts, "file_name", "left").withColumn("body", drop_one_trailing_cr(F.col("line")))
     parsed = parse_lines(with_first)
     outcome = (
-        F.when(F.col("line_no") == F.col("first_line_no"), F.lit(SKIPPED_FIRST))
+        F.when(F.col("line_no") == F.coalesce("first_line_no", F.lit(1)), F.lit(SKIPPED_FIRST))
         .when(F.col("body") == "", F.lit(SKIPPED_EMPTY))
         .otherwise(F.coalesce(F.col("outcome_reason"), F.lit(CLEAN)))
     )

@@ -41,9 +41,12 @@ def viewer_retention(events: DataFrame, within_days: int = DEFAULT_RETURN_DAYS)
 
 
 def device_switching(events: DataFrame) -> DataFrame:
-    """Per show: viewers, viewers who watched it on more than one device type, and their minutes."""
+    """Per show: viewers, viewers who watched it on more than one device type, and their minutes.
+
+    Spellings that differ only in case are one device; an empty device is none.
+    """
     per_viewer = events.groupBy("show_id", "user_id").agg(
-        F.count_distinct("device_type").alias("devices"),
+        F.count_distinct(F.nullif(F.lower("device_type"), F.lit(""))).alias("devices"),
         F.sum("duration_minutes").alias("minutes"),
     )
     multi = F.col("devices") > 1

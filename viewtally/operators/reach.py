@@ -35,7 +35,7 @@ def daily_viewer_sketches(events: DataFrame, keys: tuple[str, ...] = ("show_id",
     """
     dated = events.withColumn("view_day", iso_date(F.col("view_date"))).where(F.col("view_day").isNotNull())
     return dated.groupBy(*keys, "view_day").agg(
-        F.hll_sketch_agg("user_id", SKETCH_LG_K).alias("viewer_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), SKETCH_LG_K).alias("viewer_sketch"),
         F.count(F.lit(1)).alias("total_views"),
     )
 

@@ -339,7 +339,7 @@ SELECT view_day AS view_date, count(*) AS viewers,
        round(count(*) FILTER (WHERE next_day - view_day <= 7) / count(*), 4) AS return_rate
 FROM nexts GROUP BY view_day"""
 DEVICE_SWITCHING = CLEANING_CTE + """, per_viewer AS (
-  SELECT show_id, user_id, count(DISTINCT device_type) AS devices, sum(duration_minutes) AS minutes
+  SELECT show_id, user_id, count(DISTINCT nullif(lower(device_type), '')) AS devices, sum(duration_minutes) AS minutes
   FROM clean GROUP BY show_id, user_id
 )
 SELECT show_id, count(*) AS viewers, count(*) FILTER (WHERE devices > 1) AS multi_device_viewers,

@@ -203,7 +203,7 @@ def raw_log_rows(lines: DataFrame) -> DataFrame:
     """
     firsts = broadcast_if_small(first_line_numbers(lines))
     body = drop_one_trailing_cr(F.col("line"))
-    with_body = lines.join(firsts, "file_name").where(F.col("line_no") != F.col("first_line_no")).withColumn(
+    with_body = lines.join(firsts, "file_name", "left").where(F.col("line_no") != F.coalesce("first_line_no", F.lit(1))).withColumn(
         "body", body
     ).where(F.col("body") != "")
     fields = with_body.withColumn("_f", csv_fields(F.col("body")))

@@ -2,7 +2,7 @@
 
 Jobs read their storage roots from the session so the same code runs on a
 laptop and on a cluster: ``spark.checkpoint.dir`` for lineage cuts and
-streaming checkpoints, and ``viewtally.output.dir`` (falling back to the SQL
+streaming checkpoints, and ``spark.viewtally.output.dir`` (falling back to the SQL
 warehouse) for the tables and files jobs publish.
 """
 
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "viewtally.output.dir"
+OUTPUT_DIR_CONF = "spark.viewtally.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 # Settings the jobs are tuned for; all are standard Spark SQL options.
@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -36,7 +38,7 @@ def build_session(app_name: str = "viewtally", master: str | None = None, conf:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for published files and tables: ``viewtally.output.dir`` or ``<warehouse>/viewtally``."""
+    """Root folder for published files and tables: ``spark.viewtally.output.dir`` or ``<warehouse>/viewtally``."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/viewtally"

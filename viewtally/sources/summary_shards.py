@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewtally.functions.text import strip_whitespace
 
@@ -48,6 +49,16 @@ def is_blank(line: Column) -> Column:
     return strip_whitespace(line) == ""
 
 
+def strict_record(line: Column) -> Column:
+    """The record of a line that must hold exactly one valid JSON object; anything else fails the job.
+
+    The line is read as the only element of an array, so text after the object is an error too.
+    """
+    schema = T.ArrayType(T.StructType.fromDDL(SUMMARY_RECORD_DDL))
+    records = F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
+    return F.when(F.size(records) == 1, F.get(records, F.lit(0))).otherwise(F.raise_error(F.lit("a shard line must hold one JSON object")))
+
+
 def parse_records(lines: DataFrame) -> DataFrame:
     """``file_name, line_no`` and the record columns of every non-blank shard line.
 
@@ -55,15 +66,16 @@ def parse_records(lines: DataFrame) -> DataFrame:
     fails the job when the rows are computed.
     """
     records = lines.where(is_shard(F.col("file_name")) & ~is_blank(F.col("line")))
-    parsed = F.from_json(F.col("line"), SUMMARY_RECORD_DDL, {"mode": "FAILFAST"})
+    parsed = strict_record(F.col("line"))
     return records.select("file_name", "line_no", parsed.alias("r")).select("file_name", "line_no", "r.*")
 
 
 def check_loadable(lines: DataFrame) -> None:
-    """Fail when no shard file exists or when the shards hold no record (one small aggregate)."""
+    """Fail when no shard file exists, when the shards hold no record, or when a record is not valid JSON."""
+    is_record = is_shard(F.col("file_name")) & ~is_blank(F.col("line"))
     stats = lines.agg(
         F.max(is_shard(F.col("file_name")).cast("int")).alias("shards"),
-        F.max((is_shard(F.col("file_name")) & ~is_blank(F.col("line"))).cast("int")).alias("records"),
+        F.max(F.when(is_record, strict_record(F.col("line")).isNotNull().cast("int"))).alias("records"),
     ).first()
     if not stats["shards"]:
         raise NoSummaryShards("No summary JSON shards found")

@@ -27,7 +27,7 @@ from viewtally.functions.numbers import hours_2dp
 from viewtally.operators.engagement import average_duration
 from viewtally.operators.rankings import DEFAULT_TOP_N
 from viewtally.sources import sinks
-from viewtally.streaming.ingest import EVENTS_STREAM_DDL, REJECTS_STREAM_DDL, IngestPaths
+from viewtally.streaming.ingest import EVENTS_STREAM_DDL, MAX_FILE_AGE, REJECTS_STREAM_DDL, IngestPaths
 
 
 @dataclass(frozen=True)
@@ -59,8 +59,8 @@ def _stream(spark: SparkSession, paths: IngestPaths, agg: LiveAggregate) -> Data
     # The ingest may not have written its first batch yet; the stream then starts on an empty folder.
     sinks.make_folder(spark, paths.events if agg.source == "events" else paths.rejects)
     if agg.source == "events":
-        return spark.readStream.schema(EVENTS_STREAM_DDL).parquet(paths.events)
-    rejects = spark.readStream.schema(REJECTS_STREAM_DDL).parquet(paths.rejects)
+        return spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(EVENTS_STREAM_DDL).parquet(paths.events)
+    rejects = spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(REJECTS_STREAM_DDL).parquet(paths.rejects)
     return rejects.withColumn("export_date", export_date(F.col("file_name")))
 
 
