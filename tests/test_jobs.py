@@ -49,9 +49,8 @@ def test_shard_load_failures(spark):
     with pytest.raises(EmptySummary):
         load_summary_records(shard_lines(spark, {"viewership_summary-1.json": ["", "   "]}))
     # A truncated record, made up for the test.
-    bad = load_summary_records(shard_lines(spark, {"viewership_summary-1.json": ['{"show_id": "S1", "view']}))
     with pytest.raises(Exception):
-        bad.collect()
+        load_summary_records(shard_lines(spark, {"viewership_summary-1.json": ['{"show_id": "S1", "view']}))
 
 
 def test_summary_folder_round_trip_keeps_text(spark, scratch):
