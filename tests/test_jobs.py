@@ -133,8 +133,54 @@ def test_day_refresh_replaces_one_day_and_is_idempotent(spark, scratch):
     assert _show_days(refresh.refresh_day(spark, more, store, "2026-01-01")) == day
     users = {r.user_id: r.total_watch_time for r in refresh.read_period_summary(spark, store, "user_summary").collect()}
     assert users["U9"] == 100
-    with pytest.raises(refresh.EmptyDayBatch):
-        refresh.refresh_day(spark, more, store, "2030-01-01")
+
+
+def _lose_executors(*args, **kwargs):
+    raise OSError("lost the executors")
+
+
+def test_day_without_clean_rows_is_emptied(spark, scratch):
+    store = f"{scratch}/empty-day-{os.getpid()}"
+    lines = lines_df(spark, {"a.csv": ["h", "U1,S1,10,TV,2026-01-01", "U2,S1,20,TV,2026-01-02"]})
+    refresh.load_all_days(spark, lines, store)
+    withdrawn = lines_df(spark, {"a.csv": ["h", "U2,S1,20,TV,2026-01-02"]})
+    assert refresh.refresh_day(spark, withdrawn, store, "2026-01-01").count() == 0
+    assert _show_days(refresh.read_store_show_days(spark, store)) == [("S1", "2026-01-02", 20, 1, 1)]
+    assert [r.user_id for r in refresh.read_store_events(spark, store).collect()] == ["U2"]
+    assert [r.user_id for r in refresh.read_period_summary(spark, store, "user_summary").collect()] == ["U2"]
+
+
+def test_failed_day_refresh_leaves_everything_readable(spark, scratch, monkeypatch):
+    store = f"{scratch}/failed-day-{os.getpid()}"
+    refresh.load_all_days(spark, lines_df(spark, {"a.csv": ["h", "U1,S1,10,TV,2026-01-01"]}), store)
+    changed = lines_df(spark, {"a.csv": ["h", "U1,S1,50,TV,2026-01-01"]})
+    for step in (dict(refresh.PERIOD_SUMMARIES, user_summary=_lose_executors), None):
+        with monkeypatch.context() as patch:
+            if step:
+                patch.setattr(refresh, "PERIOD_SUMMARIES", step)
+            else:
+                patch.setattr(refresh, "_publish", _lose_executors)
+            with pytest.raises(OSError):
+                refresh.refresh_day(spark, changed, store, "2026-01-01")
+        assert _show_days(refresh.read_store_show_days(spark, store)) == [("S1", "2026-01-01", 10, 1, 1)]
+        for name in refresh.PERIOD_SUMMARIES:
+            assert [r.total_watch_time for r in refresh.read_period_summary(spark, store, name).collect()] == [10]
+    assert _show_days(refresh.refresh_day(spark, changed, store, "2026-01-01")) == [("S1", "2026-01-01", 50, 1, 1)]
+
+
+def test_interrupted_ingest_counts_no_view_twice(spark, scratch, monkeypatch):
+    store = f"{scratch}/interrupted-{os.getpid()}"
+    files = {"view_log_2026-01-01_00.csv": ["h", "U1,S1,10,TV,2026-01-01", "bad"]}
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "_publish", _lose_executors)
+        with pytest.raises(OSError):
+            refresh.ingest_files(spark, lines_df(spark, files), store)
+    assert refresh.read_ingested_events(spark, store).count() == 0
+    files["view_log_2026-01-01_01.csv"] = ["h", "U2,S1,20,TV,2026-01-01"]
+    assert _show_days(refresh.ingest_files(spark, lines_df(spark, files), store)) == [("S1", "2026-01-01", 30, 2, 2)]
+    assert _show_days(refresh.read_store_show_days(spark, store)) == [("S1", "2026-01-01", 30, 2, 2)]
+    assert refresh.read_ingested_events(spark, store).count() == 2
+    assert [r.line for r in refresh.read_ingested_rejects(spark, store).collect()] == ["bad"]
 
 
 def test_export_date_refresh_equals_full_etl_in_any_order(spark, scratch):
@@ -146,8 +192,7 @@ def test_export_date_refresh_equals_full_etl_in_any_order(spark, scratch):
             refresh.ingest_export_date(spark, lines, store, day)
         assert refresh.ingest_export_date(spark, lines, store, order[-1]).count() == 0
         assert _show_days(refresh.read_store_show_days(spark, store)) == full
-        rejects = spark.read.parquet(f"{store}/rejects").count()
-        assert rejects == 1
+        assert refresh.read_ingested_rejects(spark, store).count() == 1
 
 
 def test_reach_estimates_within_bounds(spark, data_root):

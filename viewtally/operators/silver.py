@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -13,12 +13,14 @@ VIEWS_TABLE = "silver_views"
 REJECTS_TABLE = "silver_rejects"
 
 
-def write_silver(classified: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_silver(classified: DataFrame, folder: str, mode: str = "errorifexists", **partitions: Column) -> None:
     """Write clean events and rejected lines from one pass over the classified lines.
 
     Rows land in ``<folder>/table_name=silver_views`` and
     ``<folder>/table_name=silver_rejects``; each folder is one table.  Clean
-    rows do not carry the raw line, rejects carry no event fields.
+    rows do not carry the raw line, rejects carry no event fields.  ``partitions``
+    names further partition columns, computed from the event columns (null for rejects
+    where they depend on them).
     """
     outcome = F.col("outcome")
     is_clean = outcome == CLEAN
@@ -32,12 +34,10 @@ def write_silver(classified: DataFrame, folder: str, mode: str = "errorifexists"
         *[F.when(is_clean, F.col(c)).alias(c) for c in EVENT_COLUMNS],
         table.alias("table_name"),
     ]
-    (
-        keep_rows(classified, is_clean | is_reject, columns)
-        .write.mode(mode)
-        .partitionBy("table_name")
-        .parquet(folder)
-    )
+    rows = keep_rows(classified, is_clean | is_reject, columns)
+    if partitions:
+        rows = rows.withColumns(partitions).hint("rebalance", "table_name", *partitions)
+    rows.write.mode(mode).partitionBy("table_name", *partitions).parquet(folder)
 
 
 def silver_table_path(folder: str, table: str) -> str:
