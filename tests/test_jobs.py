@@ -302,3 +302,53 @@ def test_reach_estimates_ignore_partitioning(spark, data_root):
     exact = {(r.show_id, r.w): r.n for r in dated.groupBy(
         "show_id", F.next_day(F.date_sub("d", 7), "Mon").alias("w")).agg(F.count(F.lit(1)).alias("n")).collect()}
     assert weekly == exact
+
+
+def test_daily_run_leaves_tables_for_later_sessions(spark, scratch):
+    root = f"{scratch}/daily-{os.getpid()}"
+    for minutes in (10, 70):  # the second run replaces the tables of the first
+        lines = lines_df(spark, {"a.csv": ["h", f"U1,S1,{minutes},TV,2026-01-01", "U2,S2,5,TV,2026-01-02"]})
+        jobs.run_scheduled_refresh(spark, lines, root, title=f"Report of {minutes}")
+    later = spark.newSession()
+    assert [tuple(r)[:2] for r in later.table("top_shows").orderBy("show_id").collect()] == [("S1", 70), ("S2", 5)]
+    assert sorted((r.view_date, r.total_minutes) for r in later.table("daily_engagement").collect()) == [("2026-01-01", 70), ("2026-01-02", 5)]
+    assert later.table("show_leaderboard").count() == 2
+    assert later.table("raw_logs").where("duration_minutes = '70'").count() == 1
+    assert "Report of 70" in [r.value for r in later.table("platform_report").collect()]
+
+
+def test_daily_run_stops_at_the_first_failing_step(spark, scratch, monkeypatch):
+    root = f"{scratch}/stopped-{os.getpid()}"
+    lines = lines_df(spark, {"a.csv": ["h", "U1,S1,10,TV,2026-01-01"]})
+    with pytest.raises(FileNotFoundError):
+        jobs.run_scheduled_refresh(spark, lines.where("false"), root)
+    assert sinks.list_names(spark, root) == []
+    # Fewer minutes are stored in the device summary than were watched.
+    monkeypatch.setattr(jobs.eng, "device_summary", lambda events: eng.engagement(events.limit(0), ["device_type"]))
+    with pytest.raises(jobs.OutputCheckFailed, match="device_summary"):
+        jobs.run_scheduled_refresh(spark, lines, root)
+    assert sinks.list_names(spark, root) == ["etl"]
+
+
+def test_merges_build_on_the_stored_summary(spark, scratch):
+    store = f"{scratch}/merges-{os.getpid()}"
+    row = lambda show, minutes: spark.createDataFrame([(show, "2026-01-01", minutes, 1, 1, float(minutes), "t")], RECORD_DDL)
+    jobs.merge_into_store(spark, row("S2", 2), store, earlier=row("S1", 1))
+    merged = jobs.merge_into_store(spark, row("S3", 3), store, earlier=row("S9", 9))
+    assert sorted(r.show_id for r in merged.collect()) == ["S1", "S2", "S3"]
+
+
+def test_medallion_tables_hold_their_own_columns(spark, scratch):
+    jobs.build_medallion(spark, lines_df(spark, LOG), f"{scratch}/medallion-{os.getpid()}")
+    later = spark.newSession()
+    assert later.table("silver_views").count() == 6 and "line" not in later.table("silver_views").columns
+    assert later.table("silver_rejects").columns == ["file_name", "line_no", "line", "reject_reason"]
+    assert later.table("gold_user_summary").count() > 0
+
+
+def test_retention_leaves_out_unfinished_dates(spark):
+    from viewtally.operators.loyalty import viewer_retention
+
+    events = spark.createDataFrame([("U1", "2026-01-01"), ("U2", "2026-01-01"), ("U1", "2026-01-03"), ("U2", "2026-01-09")],
+                                   "user_id STRING, view_date STRING")
+    assert [(str(r.view_date), r.viewers, r.returning_viewers) for r in viewer_retention(events).collect()] == [("2026-01-01", 2, 1)]

@@ -19,7 +19,8 @@ def viewer_retention(events: DataFrame, within_days: int = DEFAULT_RETURN_DAYS)
     """Per valid view date: distinct viewers, how many watched again within ``within_days`` days, and the share.
 
     A viewer returns when their next viewing day after D is at most D + ``within_days``.
-    The next viewing day comes from ``lead`` over the viewer's distinct days.
+    The next viewing day comes from ``lead`` over the viewer's distinct days.  Dates whose ``within_days``
+    days reach past the last date of the events are left out: their viewers may still return.
     """
     days = (
         events.select("user_id", iso_date(F.col("view_date")).alias("view_day"))
@@ -32,7 +33,9 @@ def viewer_retention(events: DataFrame, within_days: int = DEFAULT_RETURN_DAYS)
         F.count(F.lit(1)).alias("viewers"),
         F.count(F.when(returned, 1)).alias("returning_viewers"),
     )
-    return per_day.select(
+    last_day = F.max("view_day").over(Window.partitionBy(F.lit(0)))  # one row per date is left here
+    complete = per_day.withColumn("last_day", last_day).where(F.date_add("view_day", within_days) <= F.col("last_day"))
+    return complete.select(
         F.col("view_day").alias("view_date"),
         "viewers",
         "returning_viewers",

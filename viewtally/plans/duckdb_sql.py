@@ -337,7 +337,7 @@ VIEWER_RETENTION = CLEANING_CTE + f""", days AS (
 SELECT view_day AS view_date, count(*) AS viewers,
        count(*) FILTER (WHERE next_day - view_day <= 7) AS returning_viewers,
        round(count(*) FILTER (WHERE next_day - view_day <= 7) / count(*), 4) AS return_rate
-FROM nexts GROUP BY view_day"""
+FROM nexts GROUP BY view_day HAVING view_day + 7 <= (SELECT max(view_day) FROM days)"""
 DEVICE_SWITCHING = CLEANING_CTE + """, per_viewer AS (
   SELECT show_id, user_id, count(DISTINCT nullif(lower(device_type), '')) AS devices, sum(duration_minutes) AS minutes
   FROM clean GROUP BY show_id, user_id

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.text import csv_fields, drop_one_trailing_cr, unquote_field
 from viewtally.operators import engagement as eng
+from viewtally.operators import rankings
 from viewtally.operators import summaries as sums
 from viewtally.operators.cleaning import (BAD_DURATION, CLEAN, EVENT_COLUMNS, SKIPPED_EMPTY, SKIPPED_FIRST,
                                          TOO_FEW_FIELDS, classify_lines, events_only, first_line_numbers)
 from viewtally.operators.joins import broadcast_if_small
-from viewtally.operators.silver import read_silver_rejects, read_silver_views, write_silver
+from viewtally.operators.silver import REJECTS_TABLE, VIEWS_TABLE, read_silver_rejects, read_silver_views, silver_table_path, write_silver
 from viewtally.plans import inputs
 from viewtally.session import new_run_id, output_root, utc_run_timestamp
 from viewtally.sources import sinks
@@ -44,29 +45,6 @@ SUMMARY_DDL = {
     "genre_summary": "genre STRING, total_watch_time BIGINT, total_views BIGINT, unique_users BIGINT",
 }
 
-# The analytics step's two named SQL queries, run over the published ``viewership_summary`` table.
-TOP_SHOWS_SQL = """
-SELECT show_id,
-       SUM(total_watch_time) AS total_minutes,
-       CAST(ROUND(SUM(total_watch_time) / 60.0, 2) AS DOUBLE) AS total_hours,
-       SUM(total_views) AS total_views,
-       SUM(unique_users) AS unique_users
-FROM viewership_summary
-GROUP BY show_id
-ORDER BY total_minutes DESC, show_id
-LIMIT 10
-"""
-
-DAILY_ENGAGEMENT_SQL = """
-SELECT view_date,
-       SUM(total_views) AS total_views,
-       SUM(total_watch_time) AS total_minutes,
-       CAST(ROUND(SUM(total_watch_time) / 60.0, 2) AS DOUBLE) AS total_hours
-FROM viewership_summary
-GROUP BY view_date
-ORDER BY view_date DESC
-"""
-
 REPORT_FILE = "analysis_report.txt"
 
 
@@ -214,42 +192,35 @@ def raw_log_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def publish_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Publish ``df`` as SQL table ``name``, replacing any earlier one.
-
-    With ``folder`` the rows are first stored there as Parquet and the table
-    reads the stored copy; without it the table is a view over ``df``'s plan.
-    """
-    spark = df.sparkSession
-    if folder:
-        df.write.mode("errorifexists").parquet(folder)
-        df = spark.read.parquet(folder)
-    df.createOrReplaceTempView(name)
-    return spark.table(name)
+def publish_table(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Store ``df`` as Parquet in a fresh ``folder``, publish it as catalog table ``name`` and read it back."""
+    df.write.mode("errorifexists").parquet(folder)
+    stored = df.sparkSession.read.parquet(folder)
+    sinks.point_table(stored, name, folder)
+    return stored
 
 
 @dataclass(frozen=True)
 class AnalyticsResult:
-    """The two named query results of the analytics step."""
+    """The two stored results of the analytics step."""
 
     top_shows: DataFrame
     daily_engagement: DataFrame
 
 
 def run_sql_analytics(spark: SparkSession, records: DataFrame, lines: DataFrame | None, root: str) -> AnalyticsResult:
-    """Publish the show-day records and the raw log as tables, then run the two named queries in order.
+    """Publish the show-day records and the raw log as tables, then compute and store both reports in order.
 
-    ``viewership_summary`` is stored in a fresh folder before it is published;
-    ``raw_logs`` is published as a view over the log itself, which avoids
-    copying the whole raw log.  Without a log (``lines`` is None) an earlier
-    ``raw_logs`` table is left as it is.
+    All tables stay in the session's catalog: ``viewership_summary``, ``raw_logs``, ``top_shows`` and
+    ``daily_engagement``.  Without a log (``lines`` is None) an earlier ``raw_logs`` is left as it is.
     """
-    run_id = new_run_id()
-    publish_table(records.select(*RECORD_COLUMNS), "viewership_summary",
-                  sinks.run_folder(root, "tables/viewership_summary", run_id))
+    folder = sinks.run_folder(root, "tables", new_run_id())
+    summary = publish_table(records.select(*RECORD_COLUMNS), "viewership_summary", f"{folder}/viewership_summary")
     if lines is not None:
-        publish_table(raw_log_rows(lines), "raw_logs")
-    return AnalyticsResult(spark.sql(TOP_SHOWS_SQL), spark.sql(DAILY_ENGAGEMENT_SQL))
+        publish_table(raw_log_rows(lines), "raw_logs", f"{folder}/raw_logs")
+    top_shows = publish_table(rankings.top_shows(summary), "top_shows", f"{folder}/top_shows")
+    daily = publish_table(rankings.daily_totals(summary), "daily_engagement", f"{folder}/daily_engagement")
+    return AnalyticsResult(top_shows.orderBy(F.desc("total_minutes"), "show_id"), daily.orderBy(F.desc("view_date")))
 
 
 def summary_sql_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +233,8 @@ def summary_sql_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_logs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the uncleaned log as table ``raw_logs`` (replacing any earlier one) and return it."""
-    return publish_table(raw_log_rows(inputs.view_log(spark, data_dir)), "raw_logs")
+    folder = sinks.run_folder(output_root(spark), "tables", new_run_id())
+    return publish_table(raw_log_rows(inputs.view_log(spark, data_dir)), "raw_logs", f"{folder}/raw_logs")
 
 
 # ---------------------------------------------------------------- report
@@ -274,15 +246,27 @@ def local_now_text() -> str:
 
 
 def write_report(spark: SparkSession, records: DataFrame, root: str, title: str = sums.DEFAULT_REPORT_TITLE) -> str:
-    """Write the six-line platform report into a fresh report folder; returns that folder."""
+    """Write the six-line platform report into a fresh folder, which it returns.
+
+    Table ``platform_report`` leads to the newest report's file.
+    """
     run_id = new_run_id()
     folder = sinks.run_folder(root, "report", run_id)
     lines = sums.report_lines(sums.platform_kpis(records), title, local_now_text())
     sinks.write_text_file(lines, folder, REPORT_FILE)
     sinks.mark_complete(spark, folder, run_id)
+    sinks.point_table(spark.read.text(folder), "platform_report", folder, "text")
     return folder
 
 
+def run_report(spark: SparkSession, records: DataFrame, root: str, title: str = sums.DEFAULT_REPORT_TITLE) -> DataFrame:
+    """Store the leaderboard as table ``show_leaderboard``, then write the report; returns the leaderboard's lines."""
+    folder = sinks.run_folder(root, "tables", new_run_id())
+    leaderboard = publish_table(sums.show_leaderboard(records), "show_leaderboard", f"{folder}/show_leaderboard")
+    write_report(spark, records, root, title)
+    return leaderboard.orderBy("position")
+
+
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """A written report read back as ``line_no, line``."""
     return read_text_files_as_lines(spark, folder, REPORT_FILE).select(
@@ -293,8 +277,7 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 def summary_report(spark: SparkSession, data_dir: str, title: str = sums.DEFAULT_REPORT_TITLE) -> DataFrame:
     """Reporting job: write the report file from the stored shards; returns the leaderboard lines."""
     records = load_summary_records(inputs.summary_shards(spark, data_dir)).select(*RECORD_COLUMNS)
-    write_report(spark, records, output_root(spark), title)
-    return sums.show_leaderboard(records)
+    return run_report(spark, records, output_root(spark), title)
 
 
 def report_text(spark: SparkSession, data_dir: str, title: str = sums.DEFAULT_REPORT_TITLE) -> DataFrame:
@@ -311,19 +294,22 @@ def find_input_dir(spark: SparkSession, candidates: list[str]) -> str:
     for folder in candidates:
         if sinks.path_exists(spark, inputs.table_path(folder, "view_log")):
             return folder
-    raise FileNotFoundError("View log not found in any expected location:\n" + "\n".join(candidates))
+    raise FileNotFoundError(f"None of these folders holds a view log: {', '.join(candidates)}")
 
 
 def run_scheduled_refresh(spark: SparkSession, lines: DataFrame, root: str,
                           title: str = sums.DEFAULT_REPORT_TITLE) -> AnalyticsResult:
-    """Input check, ETL, output check, SQL analytics and report; the first failing step stops the run."""
+    """Input check, ETL, output check, analytics, leaderboard and report.
+
+    Every step stores its result before the next one starts, and the first failing step stops the run.
+    """
     if lines.isEmpty():
         raise FileNotFoundError("No view-log input: the log holds no file")
     run = run_view_log_etl(spark, lines, root)
     assert_checks_ok(output_checks_for_run(spark, run))
     records = load_summary_folder(spark, run.summary_path("viewership_summary")).select(*RECORD_COLUMNS)
     result = run_sql_analytics(spark, records, lines, root)
-    write_report(spark, records, root, title)
+    run_report(spark, records, root, title)
     return result
 
 
@@ -338,8 +324,8 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_medallion(spark: SparkSession, lines: DataFrame, root: str, processed_ts: str | None = None) -> DataFrame:
     """Store raw lines (bronze), clean events and rejects (silver) and the four summaries (gold).
 
-    Each layer is built from the stored layer below it.  Tables are published
-    under their names once the run is complete.  Returns one row per stored
+    Each layer is built from the stored layer below it.  Tables are published in
+    the catalog under their names once the run is complete.  Returns one row per stored
     table with its row count, read back from storage.
     """
     run_id = new_run_id()
@@ -352,14 +338,17 @@ def build_medallion(spark: SparkSession, lines: DataFrame, root: str, processed_
         ("silver", "silver_views"): read_silver_views(spark, f"{folder}/silver"),
         ("silver", "silver_rejects"): read_silver_rejects(spark, f"{folder}/silver"),
     }
+    paths = {"bronze_view_lines": f"{folder}/bronze_view_lines",
+             "silver_views": silver_table_path(f"{folder}/silver", VIEWS_TABLE),
+             "silver_rejects": silver_table_path(f"{folder}/silver", REJECTS_TABLE)}
     events = tables[("silver", "silver_views")].select(*EVENT_COLUMNS)
     for name, df in summaries_from_events(events, processed_ts or utc_run_timestamp()).items():
-        path = f"{folder}/gold_{name}"
+        path = paths[f"gold_{name}"] = f"{folder}/gold_{name}"
         df.write.mode("errorifexists").parquet(path)
         tables[("gold", f"gold_{name}")] = spark.read.parquet(path)
     sinks.mark_complete(spark, folder, run_id)
     for (_, name), df in tables.items():
-        df.createOrReplaceTempView(name)
+        sinks.point_table(df, name, paths[name])
     counts = [df.agg(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
                      F.count(F.lit(1)).alias("n_rows")) for (layer, name), df in tables.items()]
     return reduce(DataFrame.unionByName, counts)
@@ -396,18 +385,27 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- merge into the stored summary
 
 
-def show_day_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert this run's show-day summary into the stored records and store the result as the new summary."""
-    target = load_summary_records(inputs.summary_shards(spark, data_dir))
-    source = eng.viewership_summary(events_only(inputs.view_log(spark, data_dir)), utc_run_timestamp())
-    merged = sums.merge_show_days(target, source)
+def merge_into_store(spark: SparkSession, source: DataFrame, store: str, earlier: DataFrame) -> DataFrame:
+    """Upsert show-day rows into the newest summary in ``store``, which the result replaces as the newest one.
+
+    A store without a complete summary starts from the ``earlier`` records.
+    """
+    newest = sinks.latest_complete_run(spark, store, "summary")
+    target = load_summary_folder(spark, newest) if newest else earlier
     run_id = new_run_id()
-    folder = sinks.run_folder(output_root(spark), "summary", run_id)
-    sinks.write_summary_shards(merged, folder, run_id)
+    folder = sinks.run_folder(store, "summary", run_id)
+    sinks.write_summary_shards(sums.merge_show_days(target, source), folder, run_id)
     sinks.mark_complete(spark, folder, run_id)
     return load_summary_folder(spark, folder).select(*RECORD_COLUMNS)
 
 
+def show_day_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the log's show-day summary into ``store`` (default: a fresh one that starts from the summary shards)."""
+    source = eng.viewership_summary(events_only(inputs.view_log(spark, data_dir)), utc_run_timestamp())
+    store = store or sinks.run_folder(output_root(spark), "merged", new_run_id())
+    return merge_into_store(spark, source, store, load_summary_records(inputs.summary_shards(spark, data_dir)))
+
+
 __all__ = [
     "EtlRun", "AnalyticsResult", "OutputCheckFailed", "run_view_log_etl", "view_log_etl", "output_checks",
     "summary_sql_analytics", "raw_logs_table", "summary_report", "report_text", "scheduled_refresh",

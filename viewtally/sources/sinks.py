@@ -74,6 +74,23 @@ def latest_complete_run(spark: SparkSession, root: str, dataset: str) -> str | N
     return None
 
 
+def point_table(df: DataFrame, name: str, folder: str, source: str = "parquet") -> None:
+    """Let catalog table ``name`` read ``df``'s columns from ``folder``; the files of an earlier table stay in place."""
+    spark = df.sparkSession
+    make_folder(spark, folder)
+    table = f"`{spark.catalog.currentDatabase()}`.`{name}`"
+    if spark.catalog.tableExists(table):
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    else:
+        spark.catalog.createTable(table, folder, source, df.schema)
+
+
+def _rename_file(fs, src, dst) -> None:
+    if not fs.rename(src, dst):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
 def rename_parts(spark: SparkSession, folder: str, extension: str, stem: str) -> list[str]:
     """Give the part files Spark wrote in ``folder`` shard names ``<stem>-NNNNN-of-MMMMM<extension>``.
 
@@ -88,7 +105,7 @@ def rename_parts(spark: SparkSession, folder: str, extension: str, stem: str) ->
     jvm = spark.sparkContext._jvm
     for i, part in enumerate(parts):
         name = f"{stem}-{i:05d}-of-{len(parts):05d}{extension}"
-        fs.rename(jvm.org.apache.hadoop.fs.Path(f"{folder}/{part}"), jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"))
+        _rename_file(fs, jvm.org.apache.hadoop.fs.Path(f"{folder}/{part}"), jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"))
         names.append(name)
     return names
 
@@ -134,5 +151,5 @@ def write_text_file(lines: DataFrame, folder: str, file_name: str) -> str:
     for s in fs.listStatus(hpath):
         name = str(s.getPath().getName())
         if name.startswith("part-"):
-            fs.rename(s.getPath(), jvm.org.apache.hadoop.fs.Path(f"{folder}/{file_name}"))
+            _rename_file(fs, s.getPath(), jvm.org.apache.hadoop.fs.Path(f"{folder}/{file_name}"))
     return f"{folder}/{file_name}"
