@@ -2,7 +2,8 @@
 
 Fingerprints are embedded as bit counts of sixteen 4-bit segments. The Manhattan distance of two such
 vectors never exceeds the number of differing bits, so a range join on the grid of vectors drops every
-fingerprint that cannot have a partner. The rest are verified exactly: two fingerprints differ in at most
+fingerprint that cannot have a partner. What is left is joined once more with the bits dealt differently to
+the segments, as vectors alike by chance in one grid are rarely so in both. The rest are verified exactly: two fingerprints differ in at most
 two bits just when some 64-bit value is within one bit of both. Either join gathers a bounded number of
 rows per key (33 and 65), whatever the size of a group of copies.
 """
@@ -25,6 +26,7 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SEED = 42
 MAX_BITS = 2
 SEGMENTS = 16
+STRIDES = (1, 17)
 ONE_PER_SEGMENT = 0x1111111111111111
 
 
@@ -57,20 +59,22 @@ def add_fingerprint(documents: DataFrame, text: str = "text", shingle_words: int
     return documents.withColumn("simhash", fingerprint(F.col(text)))
 
 
-def _bit_counts(fingerprint: str):
-    """Bit counts of the sixteen segments, each plus one, in one number: four bits per segment."""
+def _bit_counts(fingerprint: str, stride: int):
+    """Bit counts of sixteen segments, each plus one, in one number: four bits per segment.
+
+    A segment's four bits lie ``stride`` positions apart, around the end of the fingerprint; every stride that
+    is one more than a multiple of four puts each bit into exactly one segment.
+    """
     counts = F.lit(ONE_PER_SEGMENT)
-    for shift in range(4):
-        counts = counts + F.shiftrightunsigned(fingerprint, shift).bitwiseAND(F.lit(ONE_PER_SEGMENT))
+    for shift in (0, stride, 2 * stride, 3 * stride):
+        turned = F.shiftrightunsigned(fingerprint, shift).bitwiseOR(F.shiftleft(fingerprint, 64 - shift))
+        counts = counts + turned.bitwiseAND(F.lit(ONE_PER_SEGMENT))
     return counts
 
 
-def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all distinct ``simhash`` values differing in at most two bits.
-
-    Within a set of values that are all within two bits of each other, each is linked to the smallest.
-    """
-    cells = fingerprints.select("simhash", _bit_counts("simhash").alias("cell"))
+def _with_near_counts(fingerprints: DataFrame, stride: int) -> DataFrame:
+    """The distinct ``simhash`` values whose bit counts lie within a Manhattan distance of two of another one's."""
+    cells = fingerprints.select("simhash", _bit_counts("simhash", stride).alias("cell"))
     steps = [F.lit(0)] + [F.lit(sign * 16**k) for k in range(SEGMENTS) for sign in (1, -1)]
     occupied = cells.groupBy("cell").agg((F.count("*") > 1).alias("shared"))
     near = (
@@ -79,7 +83,17 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
         .where(F.size("cells") > 1)
         .select(F.explode("cells").alias("cell"))
     )
-    candidates = cells.join(near.union(occupied.where("shared").select("cell")).distinct(), "cell", "left_semi")
+    return cells.join(near.union(occupied.where("shared").select("cell")).distinct(), "cell", "left_semi").select("simhash")
+
+
+def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all distinct ``simhash`` values differing in at most two bits.
+
+    Within a set of values that are all within two bits of each other, each is linked to the smallest.
+    """
+    candidates = fingerprints
+    for stride in STRIDES:
+        candidates = stored(_with_near_counts(candidates, stride))
     flips = [F.col("simhash")] + [F.col("simhash").bitwiseXOR(F.lit((1 << k) - (1 << 64 if k == 63 else 0))) for k in range(64)]
     return (
         candidates.select("simhash", F.explode(F.array(*flips)).alias("between"))
