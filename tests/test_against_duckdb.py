@@ -54,6 +54,7 @@ QUERIES = {
     "top_shows_per_day": engagement.top_shows_per_day,
     "viewer_retention": engagement.viewer_retention,
     "device_switching": engagement.device_switching,
+    "show_completion": engagement.show_completion,
 }
 
 # The core of the cleaning and the main summary are also checked on the mid-size tables.

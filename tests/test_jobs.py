@@ -352,3 +352,15 @@ def test_retention_leaves_out_unfinished_dates(spark):
     events = spark.createDataFrame([("U1", "2026-01-01"), ("U2", "2026-01-01"), ("U1", "2026-01-03"), ("U2", "2026-01-09")],
                                    "user_id STRING, view_date STRING")
     assert [(str(r.view_date), r.viewers, r.returning_viewers) for r in viewer_retention(events).collect()] == [("2026-01-01", 2, 1)]
+
+
+def test_completion_buckets_meet_at_their_bounds(spark):
+    from viewtally.operators.loyalty import show_completion
+
+    views = [("S1", m) for m in (4, 5, 10, 10, 20, 21)] + [("S2", 1), ("S2", 4)] + [("S3", -6)]
+    rows = show_completion(spark.createDataFrame(views, "show_id STRING, duration_minutes BIGINT")).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("S1", "below_median", 10.0, 1), ("S1", "over_double", 10.0, 1), ("S1", "under_half", 10.0, 1), ("S1", "up_to_double", 10.0, 3),
+        ("S2", "under_half", 2.5, 1), ("S2", "up_to_double", 2.5, 1),
+        ("S3", "under_half", -6.0, 1),  # -6 is below -3
+    ]

@@ -1,7 +1,7 @@
-"""Viewer loyalty: return visits and multi-device viewing.
+"""Viewer loyalty: return visits, multi-device viewing and how far viewers get.
 
-Both reports first reduce events to one row per viewer and day (or per show,
-viewer and device), so a viewer's group holds at most one row per calendar day
+All reports first reduce events to one row per viewer and day (or per show,
+viewer and device, or per show and duration), so a viewer's group holds at most one row per calendar day
 however much they watch; no report pairs rows within a group.
 """
 
@@ -58,3 +58,26 @@ def device_switching(events: DataFrame) -> DataFrame:
         F.count(F.when(multi, 1)).alias("multi_device_viewers"),
         F.coalesce(F.sum(F.when(multi, F.col("minutes"))), F.lit(0)).cast("bigint").alias("multi_device_minutes"),
     )
+
+
+def show_completion(events: DataFrame) -> DataFrame:
+    """Views per show in buckets of their duration against the show's exact median duration.
+
+    Buckets: ``under_half`` (below half the median), ``below_median``, ``up_to_double`` (at most twice the
+    median) and ``over_double``.  Views are counted per duration first, so the median of a hot show is taken
+    over its distinct durations.
+    """
+    counted = events.groupBy("show_id", "duration_minutes").agg(F.count(F.lit(1)).alias("views"))
+    median = F.percentile("duration_minutes", F.lit(0.5), F.col("views")).over(Window.partitionBy("show_id"))
+    duration = F.col("duration_minutes")
+    bucket = (
+        F.when(duration < F.col("median_minutes") / 2, "under_half")
+        .when(duration < F.col("median_minutes"), "below_median")
+        .when(duration <= F.col("median_minutes") * 2, "up_to_double")
+        .otherwise("over_double")
+    )
+    return (
+        counted.withColumn("median_minutes", median)
+        .groupBy("show_id", bucket.alias("bucket"), "median_minutes")
+        .agg(F.sum("views").alias("total_views"))
+    )

@@ -345,6 +345,14 @@ DEVICE_SWITCHING = CLEANING_CTE + """, per_viewer AS (
 SELECT show_id, count(*) AS viewers, count(*) FILTER (WHERE devices > 1) AS multi_device_viewers,
        CAST(coalesce(sum(minutes) FILTER (WHERE devices > 1), 0) AS BIGINT) AS multi_device_minutes
 FROM per_viewer GROUP BY show_id"""
+SHOW_COMPLETION = CLEANING_CTE + """, medians AS (
+  SELECT show_id, quantile_cont(duration_minutes::DOUBLE, 0.5) AS median_minutes FROM clean GROUP BY show_id
+)
+SELECT show_id, CASE WHEN duration_minutes < median_minutes / 2 THEN 'under_half'
+                     WHEN duration_minutes < median_minutes THEN 'below_median'
+                     WHEN duration_minutes <= median_minutes * 2 THEN 'up_to_double' ELSE 'over_double' END AS bucket,
+       median_minutes, count(*) AS total_views
+FROM clean JOIN medians USING (show_id) GROUP BY ALL"""
 
 # The refresh entry points stamp rows with the run's time, so these statements leave processed_ts out
 # and are compared on the other columns only.
@@ -423,6 +431,7 @@ ORACLE_SQL: dict[str, str] = {
     "top_shows_per_day": TOP_SHOWS_PER_DAY,
     "viewer_retention": VIEWER_RETENTION,
     "device_switching": DEVICE_SWITCHING,
+    "show_completion": SHOW_COMPLETION,
     "streaming_log_ingest": CLEAN_VIEWS,
     "streaming_viewership_summary": SHOW_DAY_SUMMARY_NO_TS,
     "streaming_daily_engagement": DAILY_ENGAGEMENT_FROM_LOG,

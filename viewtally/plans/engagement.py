@@ -89,3 +89,8 @@ def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per show: viewers, viewers on more than one device type, and those viewers' minutes."""
     return loyalty.device_switching(events(spark, data_dir))
+
+
+def show_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per show and bucket: views by how long they lasted against the show's median duration."""
+    return loyalty.show_completion(events(spark, data_dir))
