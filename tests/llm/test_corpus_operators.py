@@ -161,6 +161,19 @@ def test_decontamination_catches_new_values_but_not_mixed_ones(spark):
     assert {r["doc_id"]: r["changed_values"] for r in found} == {0: 0, 1: 4}
 
 
+def test_decontamination_judges_every_occurrence_alone(spark):
+    # Invented benchmark question.
+    item = "A train leaves Paris with 120 people and drives 45 km to Lyon. How many people leave the train when Lyon is reached?"
+    items = spark.createDataFrame([(1, item)], "item_id LONG, text STRING")
+    changed = item.replace("Paris", "Rome").replace("120", "77")
+    same_value = item.replace("120", "50").replace("45", "50")
+    mixed = item.replace("to Lyon", "to Turin")
+    longer = item.replace("people and drives", "people and then slowly drives")
+    texts = [f"{item} {changed}", f"{changed} Again: {item} {mixed}", same_value, f"{mixed} {mixed}", f"{changed} {longer}"]
+    found = decontamination.contaminated(table(spark, texts), items).collect()
+    assert {r["doc_id"]: r["changed_values"] for r in found} == {0: 0, 1: 0, 2: 2, 4: 2} and len(found) == 4
+
+
 def test_encoding_equals_the_tokenizer(spark):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -1,13 +1,13 @@
 """Benchmark questions inside documents, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units of measure turn into typed placeholders. Documents whose
-templates share most windows of five tokens with a benchmark item are candidates; they count if the
-placeholders' values map one to one, as in the same question asked about other things.
+templates share most windows of five tokens with a benchmark item are candidates; they count if, within one
+occurrence, each of the item's values stands for one value, as in the same question asked about other things.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.llm.storage import stored
@@ -20,6 +20,7 @@ UNITS = "mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hr hours minute
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 BROADCAST_WINDOWS = 1_000_000
+VALUES = "array<struct<item_slot:string,slot:string>>"
 
 
 def _template(tokens: Column) -> Column:
@@ -59,13 +60,39 @@ def template_windows(texts: DataFrame, key: str, text: str, size: int) -> DataFr
     return templates.select(key, F.inline(F.transform(starts, window)))
 
 
+def _is_consistent(slots: Column) -> Column:
+    """Whether each value of the item stands for one value of the document."""
+    return F.size(F.array_distinct(slots.item_slot)) == F.size(F.array_distinct(slots))
+
+
+def _occurrences(runs: DataFrame, key: str) -> DataFrame:
+    """(key, item_id, total, places, slots): runs (shift, places, slots) of one item joined where they lie together.
+
+    Words put in or left out within a copy change the shift; from one copy to the next it changes by the item's length
+    at least. The longest run comes first, then the nearest ones, as far as their values agree with it.
+    """
+    in_order = Window.partitionBy(key, "item_id").orderBy("shift")
+    is_new = F.coalesce(F.col("shift") - F.lag("shift").over(in_order) >= F.col("tokens"), F.lit(True))
+    numbered = runs.withColumn("is_new", is_new.cast("int")).withColumn("occurrence", F.sum("is_new").over(in_order))
+    together = numbered.groupBy(key, "item_id", "total", "occurrence").agg(
+        F.collect_list(F.struct("shift", "places", "slots")).alias("runs"), F.max_by("shift", F.struct(F.size("places"), "shift")).alias("longest"))
+    nearest = F.array_sort(F.transform("runs", lambda r: F.struct(F.abs(r.shift - F.col("longest")).alias("far"), r.places.alias("places"), r.slots.alias("slots"))))
+    nothing = F.struct(F.array().cast("array<int>").alias("places"), F.array().cast(VALUES).alias("slots"))
+
+    def join(all_: Column, run: Column) -> Column:
+        slots = F.array_union(all_.slots, run.slots)
+        return F.when(_is_consistent(slots), F.struct(F.array_union(all_.places, run.places).alias("places"), slots.alias("slots"))).otherwise(all_)
+
+    return together.select(key, "item_id", "total", F.aggregate(nearest, nothing, join).alias("found")).select(key, "item_id", "total", "found.*")
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                  size: int = 5, similarity: float = 0.8) -> DataFrame:
     """(key, item_id, similarity, changed_values) of documents that hold a benchmark item.
 
-    ``similarity`` is the share of the item's template windows found in the document in runs of the item's
-    order. ``changed_values`` counts placeholders with another value than the item's. Items with fewer than
-    ``size`` tokens have no window and are never found; null texts hold nothing.
+    ``similarity`` is the share of the item's template windows found in one occurrence, in runs of the item's
+    order; the best occurrence counts. ``changed_values`` counts the item's values that became another there. Items
+    with fewer than ``size`` tokens have no window and are never found; null texts hold nothing.
     """
     items = stored(template_windows(benchmark.select("item_id", "text"), "item_id", "text", size))
     totals = items.groupBy("item_id").agg(F.countDistinct("pos").alias("total"))
@@ -77,14 +104,15 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     runs = (
         found.groupBy(key, "item_id", (F.col("pos") - F.col("item_pos")).alias("shift"))
         .agg(F.collect_set("item_pos").alias("places"), F.array_union(values("first"), values("last")).alias("slots"))
-        .where(F.size("places") > 1)
+        .where((F.size("places") > 1) & _is_consistent(F.col("slots")))
+        .join(totals.withColumn("tokens", F.col("total") + size - 1), "item_id")
+    )
+    matched = _occurrences(runs, key).select(
+        key, "item_id", (F.size("places") / F.col("total")).alias("similarity"),
+        F.size(F.filter("slots", lambda s: s.item_slot != s.slot)).alias("changed_values"),
     )
-    matched = runs.groupBy(key, "item_id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
-                                               F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
-    one_to_one = (F.size("slots") == F.size(F.array_distinct("slots.item_slot"))) & (F.size("slots") == F.size(F.array_distinct("slots.slot")))
+    best = F.max_by("changed_values", F.struct("similarity", -F.col("changed_values")))
     return (
-        matched.where(one_to_one).join(totals, "item_id")
-        .select(key, "item_id", (F.size("places") / F.col("total")).alias("similarity"),
-                F.size(F.filter("slots", lambda s: s.item_slot != s.slot)).alias("changed_values"))
-        .where(F.col("similarity") >= similarity)
+        matched.where(F.col("similarity") >= similarity).groupBy(key, "item_id")
+        .agg(F.max("similarity").alias("similarity"), best.alias("changed_values"))
     )
