@@ -174,6 +174,17 @@ def test_decontamination_judges_every_occurrence_alone(spark):
     assert {r["doc_id"]: r["changed_values"] for r in found} == {0: 0, 1: 0, 2: 2, 4: 2} and len(found) == 4
 
 
+def test_decontamination_finds_short_questions(spark):
+    # Invented benchmark questions.
+    questions = ["What is the capital city of France?", "What is 5 plus 7?", "Who wrote it?", "How many legs do 3 spiders have?", "42", None]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id LONG, text STRING")
+    exact = [before + q for q in questions[:5] for before in ("", "It ends. ", "A list:\n", "They ask: ", "and so ")]
+    others = ["It ends. What is 12 plus 30?", "How many legs do 8 spiders have?", "then Tom wrote it", "41", "What is the capital", "the city of France"]
+    found = decontamination.contaminated(table(spark, exact + others), items).collect()
+    expected = {(i, i // 5): 0 for i in range(25)} | {(25, 1): 2, (26, 3): 1}
+    assert {(r["doc_id"], r["item_id"]): r["changed_values"] for r in found} == expected and len(found) == len(expected)
+
+
 def test_encoding_equals_the_tokenizer(spark):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)

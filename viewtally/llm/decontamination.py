@@ -20,9 +20,15 @@ UNITS = "mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hr hours minute
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 BROADCAST_WINDOWS = 1_000_000
+# Ordinary words that make a short template tell one question from others.
+TELLING_WORDS = 3
 VALUES = "array<struct<item_slot:string,slot:string>>"
 
 
+def _is_placeholder(template: Column) -> Column:
+    return template.isin(NUMBER, NAME, UNIT)
+
+
 def _template(tokens: Column) -> Column:
     """Placeholders for numbers, names (capitals not after a sentence mark) and units (after a number); other words in lower case."""
     initial = lambda w: F.substring(w, 1, 1)
@@ -45,12 +51,29 @@ def _with(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def template_windows(texts: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """(key, pos, window, first, last) per run of ``size`` tokens: its template's hash, and its end tokens where they are placeholders."""
+def _templates(texts: DataFrame, key: str, text: str, size: int = 1) -> DataFrame:
+    """(key, tokens, template) of texts with at least ``size`` tokens."""
     tokens = _with(texts.select(key, text), "tokens", F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))).drop(text)
-    templates = _with(tokens.where(F.size("tokens") >= size), "template", _template(F.col("tokens")))
+    return _with(tokens.where(F.size("tokens") >= size), "template", _template(F.col("tokens")))
+
+
+def _item_templates(benchmark: DataFrame) -> DataFrame:
+    """(item_id, tokens, template), with a first word both as a name and as an ordinary word.
+
+    Which of them it is in a document depends on what stands before it there.
+    """
+    items = _templates(benchmark, "item_id", "text")
+    word = F.ltrim(F.get("tokens", F.lit(0)), F.lit(MARKS))
+    forms = F.when(F.get("template", F.lit(0)) == NUMBER, F.array(F.lit(NUMBER))).otherwise(F.array(F.lit(NAME), F.lower(word)))
+    rest = lambda name: F.slice(name, F.lit(2), F.size(name))
+    return items.select("item_id", F.concat(F.array(word), rest("tokens")).alias("tokens"), "template", F.explode(forms).alias("form")).select(
+        "item_id", "tokens", F.concat(F.array("form"), rest("template")).alias("template"))
+
+
+def template_windows(templates: DataFrame, key: str, size: int) -> DataFrame:
+    """(key, pos, window, first, last) per run of ``size`` tokens: its template's hash, and its end tokens where they are placeholders."""
     starts = F.sequence(F.lit(1), F.size("template") - size + 1)
-    slot = lambda i: F.when(F.get("template", i).isin(NUMBER, NAME, UNIT), F.get("tokens", i))
+    slot = lambda i: F.when(_is_placeholder(F.get("template", i)), F.get("tokens", i))
     window = lambda i: F.struct(
         (i - 1).alias("pos"),
         F.xxhash64(F.slice("template", i, size)).alias("window"),
@@ -86,20 +109,51 @@ def _occurrences(runs: DataFrame, key: str) -> DataFrame:
     return together.select(key, "item_id", "total", F.aggregate(nearest, nothing, join).alias("found")).select(key, "item_id", "total", "found.*")
 
 
+def _broadcast_if_small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.count() <= BROADCAST_WINDOWS else df
+
+
+def _whole_matches(documents: DataFrame, items: DataFrame, key: str, text: str, lengths: list[int]) -> DataFrame:
+    """(key, item_id, similarity, changed_values) where a document holds the whole template of an item (of one of ``lengths`` tokens).
+
+    Templates with fewer than ``TELLING_WORDS`` ordinary words fit too many texts: their values must be the item's own.
+    """
+    wanted = items.select("item_id", F.xxhash64("template").alias("window"), F.col("tokens").alias("item_tokens"), F.col("template").alias("item_template"))
+
+    def runs(length: int) -> Column:
+        starts = F.when(F.size("template") >= length, F.sequence(F.lit(1), F.size("template") - length + 1))
+        run = lambda i: F.struct(F.xxhash64(F.slice("template", i, length)).alias("window"), F.slice("tokens", i, length).alias("found"))
+        return F.coalesce(F.transform(starts, run), F.array())
+
+    found = _templates(documents, key, text).select(key, F.inline(F.concat(*map(runs, lengths)))).join(_broadcast_if_small(wanted), "window")
+    pairs = F.arrays_zip(F.col("item_template").alias("kind"), F.col("item_tokens").alias("item_slot"), F.col("found").alias("slot"))
+    slots = F.transform(F.filter(pairs, lambda p: _is_placeholder(p.kind)), lambda p: F.struct(p.item_slot.alias("item_slot"), p.slot.alias("slot")))
+    matched = found.select(key, "item_id", F.size("item_template").alias("tokens"), F.array_distinct(slots).alias("slots"),
+                           F.size(F.filter("item_template", lambda t: ~_is_placeholder(t))).alias("ordinary"))
+    changed = F.size(F.filter("slots", lambda s: s.item_slot != s.slot))
+    return (
+        matched.where(_is_consistent(F.col("slots"))).select(key, "item_id", F.lit(1.0).alias("similarity"), changed.alias("changed_values"), "ordinary")
+        .where((F.col("changed_values") == 0) | (F.col("ordinary") >= TELLING_WORDS)).drop("ordinary")
+    )
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                  size: int = 5, similarity: float = 0.8) -> DataFrame:
     """(key, item_id, similarity, changed_values) of documents that hold a benchmark item.
 
     ``similarity`` is the share of the item's template windows found in one occurrence, in runs of the item's
     order; the best occurrence counts. ``changed_values`` counts the item's values that became another there. Items
-    with fewer than ``size`` tokens have no window and are never found; null texts hold nothing.
+    so short that one missing window is too many are found by their whole template. Null texts hold nothing.
     """
-    items = stored(template_windows(benchmark.select("item_id", "text"), "item_id", "text", size))
+    templates = stored(_item_templates(benchmark))
+    # Up to this length, windows of a run may leave out values between their ends.
+    is_short = (F.size("template") < 2 * size - 1) & ((F.size("template") - size + 1) * (1 - similarity) < 1)
+    is_short |= F.size("template") <= size
+    short = templates.where(is_short)
+    items = stored(template_windows(templates.where(~is_short), "item_id", size).distinct())
     totals = items.groupBy("item_id").agg(F.countDistinct("pos").alias("total"))
     wanted = items.select("item_id", F.col("pos").alias("item_pos"), "window", F.col("first").alias("item_first"), F.col("last").alias("item_last"))
-    if wanted.count() <= BROADCAST_WINDOWS:
-        wanted = F.broadcast(wanted)
-    found = template_windows(documents.select(key, text), key, text, size).join(wanted, "window")
+    found = template_windows(_templates(documents, key, text, size), key, size).join(_broadcast_if_small(wanted), "window")
     values = lambda end: F.collect_set(F.when(F.col(end).isNotNull(), F.struct(F.col(f"item_{end}").alias("item_slot"), F.col(end).alias("slot"))))
     runs = (
         found.groupBy(key, "item_id", (F.col("pos") - F.col("item_pos")).alias("shift"))
@@ -111,6 +165,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
         key, "item_id", (F.size("places") / F.col("total")).alias("similarity"),
         F.size(F.filter("slots", lambda s: s.item_slot != s.slot)).alias("changed_values"),
     )
+    lengths = [r[0] for r in short.select(F.size("template")).distinct().collect()]
+    if lengths:
+        matched = matched.union(_whole_matches(documents, short, key, text, sorted(lengths)))
     best = F.max_by("changed_values", F.struct("similarity", -F.col("changed_values")))
     return (
         matched.where(F.col("similarity") >= similarity).groupBy(key, "item_id")
