@@ -209,6 +209,19 @@ def test_prefix_counts_equal_the_tokenizer(spark):
     assert all((t is None) == (r["text"] is None) and len(processor.encode(r["text"] or "")) <= 5 for t, r in zip(ODD, cut))
 
 
+def test_truncation_reads_the_prefix_counts_column(spark):
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    processor = token_counts.load_processor(path)
+    texts = [t for t in ODD if t is None or len(t) < 100]
+    counted = token_counts.count_prefixes(table(spark, texts), path)
+    rows = counted.orderBy("doc_id").collect()
+    assert [r["prefix_counts"] for r in rows] == [[len(processor.encode((t or "")[:n])) for n in range(len(t or "") + 1)] for t in texts]
+    # Counts are read, not found again: no vocabulary file is needed.
+    cut = token_counts.truncate_to_budget(counted, "", 3).orderBy("doc_id").collect()
+    longest = lambda counts: max(n for n, c in enumerate(counts) if c <= 3)
+    assert [r["text"] for r in cut] == [t and t[:longest(r["prefix_counts"])] for t, r in zip(texts, rows)]
+
+
 def test_word_pair_model_sums_to_one_and_base_is_exact(spark):
     texts = ["a b a b c", "a b d", None, "", "B a"]
     model = kneser_ney.fit(table(spark, texts))

@@ -4,8 +4,8 @@ No piece of such a vocabulary continues past the start of the next word, so a te
 independent words: the count at the end of a word is the count before it plus the word's own, which is
 found once per worker. Within a word, dynamic programming over its prefixes finds the last piece of each
 prefix: the one that ends there and that the tokenizer leaves apart from the last piece of what precedes
-it. So "how many tokens are the first n characters" and "how much text fits a budget" are look-ups,
-without encoding any text again.
+it. The counts are a column, so "how many tokens are the first n characters" and "how much text fits a
+budget" are look-ups in it, without encoding any text again.
 """
 
 from __future__ import annotations
@@ -41,8 +41,7 @@ class PrefixCounter:
         pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
         ordinary = [not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i)) for i in range(len(pieces))]
         self.apart: dict[tuple[str, str], bool] = {}
-        self.line_feed = processor.encode("\n")[-1]
-        self.totals: dict[str, int] = {"\n": 1}
+        self.known: dict[str, np.ndarray] = {}
         # Only pieces that merging can arrive at; encoding one alone shows it.
         self.pieces = {p for p, keep in zip(pieces, ordinary) if keep and self._stay_apart("", p)}
         self.longest = max(map(len, self.pieces), default=1)
@@ -83,41 +82,34 @@ class PrefixCounter:
     def _words(self, text: str) -> list[str]:
         return WORD.findall(MARK + text.replace(" ", MARK)) if text else []
 
-    def prefix_counts(self, text: str) -> np.ndarray:
+    def _own_counts(self, word: str) -> np.ndarray:
+        """Counts of a word's prefixes of at least one character, found once per word."""
+        own = self.known.get(word)
+        if own is None:
+            own = self.known[word] = np.array(self.word_counts(word)[1:], np.int32)
+        return own
+
+    def prefix_counts(self, text: str | None) -> np.ndarray:
         """Element n is the token count of the text's first n characters."""
-        counts, total = [], 0
-        for word in self._words(text):
-            own = self.word_counts(word)
-            counts += [total + c for c in own[1:]]
-            total += own[-1]
-        return np.array([0, *counts[1:]])
-
-    def _learn(self, words: list[str]) -> None:
-        """Count the tokens of new words, many in one call: line feeds keep them apart."""
-        for start in range(0, len(words), 1000):
-            part = words[start:start + 1000]
-            ids = np.array(self.processor.encode("\n" + "\n".join(part) + "\n"))
-            self.totals.update(zip(part, (np.diff(np.flatnonzero(ids == self.line_feed)) - 1).tolist()))
+        own = [self._own_counts(word) for word in self._words(text or "")]
+        if not own:
+            return np.zeros(1, np.int32)
+        before = np.cumsum([0] + [counts[-1] for counts in own[:-1]], dtype=np.int32)
+        counts = np.concatenate(own) + np.repeat(before, [len(counts) for counts in own])
+        counts[0] = 0  # the mark that the processor puts first
+        return counts
 
     def count(self, text: str | None) -> int:
-        """The count at the text's last prefix: counts of prefixes that end with a word add up word by word."""
-        words = self._words(text or "")
-        totals = self.totals
-        self._learn(list({w for w in words if w not in totals}))
-        return sum(map(totals.__getitem__, words))
+        """The count at the text's last prefix."""
+        return int(self.prefix_counts(text)[-1])
 
     def forget(self) -> None:
         """Drop what is kept once it exceeds the bound."""
-        if len(self.totals) > self.kept_words:
-            self.totals = {"\n": 1}
+        if len(self.known) > self.kept_words:
+            self.known = {}
         if len(self.apart) > self.kept_words:
             self.apart = {}
 
-    def fit(self, text: str, budget: int) -> str:
-        """The longest prefix of at most ``budget`` tokens."""
-        fits = np.flatnonzero(self.prefix_counts(text) <= budget)
-        return text[: fits[-1]] if len(fits) else ""
-
 
 @lru_cache(maxsize=4)
 def worker_counter(path: str) -> PrefixCounter:
@@ -125,32 +117,39 @@ def worker_counter(path: str) -> PrefixCounter:
     return PrefixCounter(load_processor(path))
 
 
-def count_tokens(documents: DataFrame, model_file: str, text: str = "text", output: str = "n_tokens") -> DataFrame:
-    """Add ``output``: the exact token count of every whole text, without begin or end marks (null: 0)."""
+def count_prefixes(documents: DataFrame, model_file: str, text: str = "text", output: str = "prefix_counts") -> DataFrame:
+    """Add ``output``: element n is the exact token count of the text's first n characters, without begin or end marks (null: [0])."""
     workers_find_package(documents)
     documents.sparkSession.sparkContext.addFile(model_file)
     file_name = model_file.rstrip("/").rsplit("/", 1)[-1]
 
-    @F.pandas_udf("long")
+    @F.pandas_udf("array<int>")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = worker_counter(SparkFiles.get(file_name))
         for texts in batches:
-            yield pd.Series([counter.count(t) for t in texts], dtype="int64")
-            counter.forget()
+            for start in range(0, len(texts), 500):
+                yield pd.Series([counter.prefix_counts(t) for t in texts.iloc[start:start + 500]], dtype=object)
+                counter.forget()
 
     return documents.withColumn(output, count(F.col(text)))
 
 
-def truncate_to_budget(documents: DataFrame, model_file: str, budget: int, text: str = "text") -> DataFrame:
-    """Cut every text to its longest prefix of at most ``budget`` tokens (null stays null)."""
-    workers_find_package(documents)
-    documents.sparkSession.sparkContext.addFile(model_file)
-    file_name = model_file.rstrip("/").rsplit("/", 1)[-1]
-
-    @F.pandas_udf("string")
-    def fit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = worker_counter(SparkFiles.get(file_name))
-        for texts in batches:
-            yield pd.Series([None if t is None else counter.fit(t, budget) for t in texts], dtype=object)
-
-    return documents.withColumn(text, fit(F.col(text)))
+def count_tokens(documents: DataFrame, model_file: str, text: str = "text", output: str = "n_tokens") -> DataFrame:
+    """Add ``output``: the exact token count of every whole text, which is the count at its last prefix (null: 0)."""
+    counted = count_prefixes(documents, model_file, text, "_prefix_counts")
+    return counted.withColumn(output, F.element_at("_prefix_counts", -1).cast("long")).drop("_prefix_counts")
+
+
+def truncate_to_budget(documents: DataFrame, model_file: str, budget: int, text: str = "text", prefix_counts: str = "prefix_counts") -> DataFrame:
+    """Cut every text to its longest prefix of at most ``budget`` tokens (null stays null).
+
+    Reads the column ``prefix_counts`` of ``count_prefixes``; without one, the prefixes are counted here. The column is
+    cut along with the text.
+    """
+    is_counted = prefix_counts in documents.columns
+    counted = documents if is_counted else count_prefixes(documents, model_file, text, prefix_counts)
+    fits = F.array_max(F.transform(prefix_counts, lambda count, n: F.when(count <= budget, n)))
+    cut = counted.withColumn("_fits", F.coalesce(fits, F.lit(0))).withColumn(text, F.col(text).substr(F.lit(1), F.col("_fits")))
+    if is_counted:
+        return cut.withColumn(prefix_counts, F.slice(prefix_counts, F.lit(1), F.col("_fits") + 1)).drop("_fits")
+    return cut.drop("_fits", prefix_counts)
