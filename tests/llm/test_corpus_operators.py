@@ -149,6 +149,13 @@ def test_line_dedup_equals_brute_force(spark, min_words):
     assert result.columns == ["doc_id", "text", "score", "words", "n_lines", "n_removed"]
 
 
+def test_line_dedup_of_repeated_rows(spark):
+    passage = "\n".join(f"short line number {i}" for i in range(8))
+    rows = table(spark, [f"one\n{passage}", f"one\n{passage}", f"two\n{passage}", f"three\n{passage}", f"three\n{passage}"], [1, 1, 2, 3, 3])
+    result = line_dedup.remove_repeated_lines(rows).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in result) == [(1, f"one\n{passage}")] * 2 + [(2, "two"), (3, "three"), (3, "three")]
+
+
 def test_decontamination_catches_new_values_but_not_mixed_ones(spark):
     # Invented benchmark questions.
     item = "A train leaves Paris with 120 people and drives 45 km to Lyon. How many people leave the train when Lyon is reached?"

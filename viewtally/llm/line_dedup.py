@@ -23,12 +23,15 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 
 def _first_ranks(documents: DataFrame, text: str) -> DataFrame:
-    """Lines (key, doc_id, pos, words, rank) that occur more than once; the rank stands for the line's text."""
+    """Lines (key, doc_id, pos, words, rank) that occur more than once; the rank stands for the line's text.
+
+    Rows repeated with id and text are one document, so their lines are listed once.
+    """
     lines = documents.select(document_key(text=text).alias("key"), "doc_id", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
     lines = lines.select("key", "doc_id", "pos", F.xxhash64("line").alias("rank"), F.hash("line").alias("check"),
                          (F.length("line") - F.length(F.translate("line", " ", "")) + 1).alias("words"))
     repeated = lines.groupBy("rank", "check").count().where("count > 1").drop("count")
-    return lines.join(repeated, ["rank", "check"]).select("key", "doc_id", "pos", "words", "rank")
+    return lines.join(repeated, ["rank", "check"]).select("key", "doc_id", "pos", "words", "rank").distinct()
 
 
 def _doubled(ranks: DataFrame, length: int) -> DataFrame:
