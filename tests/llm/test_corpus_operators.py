@@ -124,15 +124,16 @@ def test_components_of_a_long_chain(spark):
     assert {(r["node"], r["component"]) for r in rows} == {(i, 0) for i in range(201)} | {(900, 900), (901, 900)} and len(rows) == 203
 
 
-def plain_line_dedup(texts, min_words):
-    """All runs of lines with enough words; later copies are marked, the first stays."""
+def plain_line_dedup(texts, min_words, min_documents=5):
+    """All runs of lines with enough words or in enough documents; later copies are marked, the first stays."""
     seen, removed = set(), collections.defaultdict(set)
+    documents = collections.Counter(l for t in texts if t is not None for l in set(t.split("\n")) if l.strip())
     for i, text in enumerate(texts):
         lines = [] if text is None else text.split("\n")
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if sum(l.count(" ") + 1 for l in run) >= min_words:
+                if sum(l.count(" ") + 1 for l in run) >= min_words or all(documents[l] >= min_documents for l in run):
                     if run in seen:
                         removed[i] |= set(range(start, end))
                     seen.add(run)
@@ -149,6 +150,15 @@ def test_line_dedup_equals_brute_force(spark, min_words):
     assert result.columns == ["doc_id", "text", "score", "words", "n_lines", "n_removed"]
 
 
+@pytest.mark.parametrize("min_documents", [5, 1000])
+def test_line_dedup_of_short_lines_is_for_common_ones(spark, min_documents):
+    rng = random.Random(8)
+    texts = ["\n".join([f"opening {i}", "all rights are reserved", "", f"rare {i // 2}", *rng.choices("abcdefgh", k=6)]) for i in range(12)]
+    result = line_dedup.remove_repeated_lines(table(spark, texts), min_documents=min_documents).collect()
+    assert {r["doc_id"]: r["text"] for r in result} == dict(enumerate(plain_line_dedup(texts, 20, min_documents)))
+    assert sum("all rights" in r["text"] for r in result) == (1 if min_documents == 5 else 12)
+
+
 def test_line_dedup_of_repeated_rows(spark):
     passage = "\n".join(f"short line number {i}" for i in range(8))
     rows = table(spark, [f"one\n{passage}", f"one\n{passage}", f"two\n{passage}", f"three\n{passage}", f"three\n{passage}"], [1, 1, 2, 3, 3])

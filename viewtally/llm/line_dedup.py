@@ -6,7 +6,8 @@ unique drop out, since no repeated run starts there. Suffixes that agree on thei
 interval of the suffix array with a common prefix of n lines; two overlapping ranks identify it for any n.
 Of every interval the first occurrence stays, and the lines of the later ones are deleted. A maximal
 repeated run is covered exactly by the shortest intervals in it that reach the minimum length, so the ranks
-are only needed to that depth.
+are only needed to that depth. Shorter runs count once they recur in many documents; then each of their lines
+does too, so these are found line by line.
 """
 
 from __future__ import annotations
@@ -23,15 +24,15 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 
 def _first_ranks(documents: DataFrame, text: str) -> DataFrame:
-    """Lines (key, doc_id, pos, words, rank) that occur more than once; the rank stands for the line's text.
+    """Lines (key, doc_id, pos, words, is_blank, rank) that occur more than once; the rank stands for the line's text.
 
     Rows repeated with id and text are one document, so their lines are listed once.
     """
     lines = documents.select(document_key(text=text).alias("key"), "doc_id", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
     lines = lines.select("key", "doc_id", "pos", F.xxhash64("line").alias("rank"), F.hash("line").alias("check"),
-                         (F.length("line") - F.length(F.translate("line", " ", "")) + 1).alias("words"))
+                         (F.length("line") - F.length(F.translate("line", " ", "")) + 1).alias("words"), (F.trim("line") == "").alias("is_blank"))
     repeated = lines.groupBy("rank", "check").count().where("count > 1").drop("count")
-    return lines.join(repeated, ["rank", "check"]).select("key", "doc_id", "pos", "words", "rank").distinct()
+    return lines.join(repeated, ["rank", "check"]).select("key", "doc_id", "pos", "words", "is_blank", "rank").distinct()
 
 
 def _doubled(ranks: DataFrame, length: int) -> DataFrame:
@@ -67,12 +68,33 @@ def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     return sized.select("key", "doc_id", F.explode(runs).alias("run")).select("key", "doc_id", "run.*").where("length > 0").distinct()
 
 
-def repeated_lines(documents: DataFrame, text: str = "text", min_words: int = 20) -> DataFrame:
-    """(key, pos) of every line in a later copy of a run of lines that holds at least ``min_words`` words.
+def _place(pos: str) -> Column:
+    """Orders copies: by doc_id (nulls last) and position."""
+    return F.struct(F.col("doc_id").isNull(), "doc_id", "key", pos)
 
-    The first copy, by doc_id (nulls last) and position, stays. Words are parted by blanks.
+
+def _later_common_lines(lines: DataFrame, min_words: int, min_documents: int) -> DataFrame:
+    """(key, pos) of later copies of lines under ``min_words`` words that ``min_documents`` documents share; blank lines stay."""
+    short = lines.where((F.col("words") < min_words) & ~F.col("is_blank")).withColumn("place", _place("pos"))
+    in_document = short.groupBy("rank", "key").agg(F.min("place").alias("place"))
+    common = in_document.groupBy("rank").agg(F.count("*").alias("documents"), F.min("place").alias("first")).where(F.col("documents") >= min_documents)
+    return short.join(common, "rank").where("place <> first").select("key", "pos")
+
+
+def repeated_lines(documents: DataFrame, text: str = "text", min_words: int = 20, min_documents: int = 5) -> DataFrame:
+    """(key, pos) of every line in a later copy of a repeated run of lines.
+
+    A run counts if it holds at least ``min_words`` words, however rare it is, or if at least ``min_documents``
+    documents share it, however short it is; blank lines alone are no such run. The first copy, by doc_id (nulls last)
+    and position, stays. Words are parted by blanks.
     """
     lines = stored(_first_ranks(documents, text))
+    common = _later_common_lines(lines, min_words, min_documents)
+    return _later_long_runs(lines, min_words).union(common).distinct()
+
+
+def _later_long_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """(key, pos) of every line in a later copy of a run of lines that holds at least ``min_words`` words."""
     runs = stored(_shortest_runs(lines, min_words))
     depth = runs.agg(F.max("length")).first()[0] or 0
     level, levels, length = lines.select("key", "pos", "rank"), [], 1
@@ -93,21 +115,23 @@ def repeated_lines(documents: DataFrame, text: str = "text", min_words: int = 20
         sized.join(first, ["key", "start", "size"])
         .withColumn("tail_start", F.col("start") + F.col("length") - F.col("size"))
         .join(last, ["key", "tail_start", "size"])
-        .select("key", "start", "length", "head", "tail", F.struct(F.col("doc_id").isNull(), "doc_id", "key", "start").alias("place"))
+        .select("key", "start", "length", "head", "tail", _place("start").alias("place"))
     )
     interval = ["length", "head", "tail"]
     kept = named.groupBy(*interval).agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     later = named.join(kept, interval).where("place <> first")
-    return later.select("key", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("pos")).distinct()
+    return later.select("key", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("pos"))
 
 
-def remove_repeated_lines(documents: DataFrame, text: str = "text", min_words: int = 20) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, text: str = "text", min_words: int = 20, min_documents: int = 5) -> DataFrame:
     """Delete later copies of repeated line runs; adds ``n_lines`` and ``n_removed``.
 
+    Runs of at least ``min_words`` words count from their second copy on, shorter ones if at least ``min_documents``
+    documents share them.
     Null texts stay null, a document that only repeats others keeps its row with an empty text, and rows
     repeated with id and text are one document, so they are treated alike.
     """
-    removed = repeated_lines(documents, text, min_words).groupBy(F.col("key").alias("_key")).agg(F.collect_list("pos").alias("_removed"))
+    removed = repeated_lines(documents, text, min_words, min_documents).groupBy(F.col("key").alias("_key")).agg(F.collect_list("pos").alias("_removed"))
     joined = documents.withColumn("_key", document_key(text=text)).join(removed, "_key", "left")
     lines = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
