@@ -14,7 +14,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from viewtally.llm import (bpe, components, decontamination, fingerprints, kneser_ney, language, line_dedup, quality, simhash,
-                           token_counts, toxicity)
+                           token_counts, toxicity, training)
 
 SCHEMA = "doc_id LONG, text STRING, score STRING, words INT"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -55,6 +55,13 @@ def test_toxicity_finds_unseen_misspellings(spark):
     assert toxicity.score_texts(["a"], toxicity.train([], []), {})[0] < 0.5
 
 
+def test_sample_has_every_label(spark):
+    labelled = spark.range(1200).selectExpr("id AS doc_id", "concat('l', id % 300) AS label")
+    assert training.sample_per_label(labelled, 2).select("label").distinct().count() == 300
+    bounded = training.sample_per_label(labelled, 4, max_rows=300)
+    assert bounded.select("label").distinct().count() == 300 and bounded.count() < 900
+
+
 def test_quality_separates_held_out_texts(spark):
     good = sentences(3, 400, ["the", "of", "harbour", "ship", "sailed", "morning", "quiet", "wind"])
     bad = [" ".join(f"{w}%%%" for w in t.split()) for t in sentences(4, 400, ["buy", "now", "click", "free", "win"])]

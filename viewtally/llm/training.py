@@ -21,19 +21,20 @@ def is_held_out(doc_id: Column, folds: int = 5, remainder: int = 0) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == remainder, F.lit(False))
 
 
-def sample_per_label(labelled: DataFrame, per_label: int, max_labels: int = 200) -> DataFrame:
-    """About ``per_label`` rows of each of the ``max_labels`` commonest labels, chosen by a hash of doc_id.
+def sample_per_label(labelled: DataFrame, per_label: int, max_rows: int = 100_000) -> DataFrame:
+    """About ``per_label`` rows of every label, chosen by a hash of doc_id; fewer of each if all would exceed ``max_rows``.
 
     ``labelled`` has (doc_id, label). The choice is a filter with one fraction per label, so no group of
-    rows meets in one task and the same ids are chosen on every run.
+    rows meets in one task and the same ids are chosen on every run. Every label has one row at least.
     """
     slice_no = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_SLICES))
     known = labelled.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
-    counts = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
-    fractions = counts.select("label", F.least(F.lit(1.0), per_label / F.col("count")).alias("fraction"))
+    per_label = min(per_label, max_rows / max(known.select("label").distinct().count(), 1))
+    counts = known.groupBy("label").agg(F.count("*").alias("count"), F.min(slice_no).alias("first_slice"))
+    fractions = counts.select("label", "first_slice", F.least(F.lit(1.0), per_label / F.col("count")).alias("fraction"))
     return (
         known.join(F.broadcast(fractions), "label")
-        .where(slice_no < F.col("fraction") * SAMPLE_SLICES)
+        .where((slice_no < F.col("fraction") * SAMPLE_SLICES) | (slice_no == F.col("first_slice")))
         .select("doc_id", "label")
         .dropDuplicates(["doc_id"])
     )
