@@ -55,6 +55,14 @@ def test_toxicity_finds_unseen_misspellings(spark):
     assert toxicity.score_texts(["a"], toxicity.train([], []), {})[0] < 0.5
 
 
+def test_toxicity_passages_start_at_every_word():
+    # Invented logits: only the two words together are toxic.
+    model = toxicity.Model(np.zeros(1 << 16, np.float32), -2.0, 4)
+    logits = {"plain": 0.0, "grumble": 5.0, "head": 5.0}
+    scores = [toxicity.score_texts([" ".join(["plain"] * n + ["grumble", "head"] + ["plain"] * 8)], model, logits)[0] for n in range(8)]
+    assert min(scores) > 0.5 and max(scores) == pytest.approx(min(scores))
+
+
 def test_sample_has_every_label(spark):
     labelled = spark.range(1200).selectExpr("id AS doc_id", "concat('l', id % 300) AS label")
     assert training.sample_per_label(labelled, 2).select("label").distinct().count() == 300

@@ -2,7 +2,7 @@
 
 Every word is a bag of hashed character n-grams, so a misspelling never seen in training still
 shares most of its vectors with the words it imitates. A passage (a run of consecutive words) is the
-average of its words' vectors; a linear softmax on top is trained jointly with the embeddings. A text
+average of its words' vectors, and one starts at every word; a linear softmax on top is trained jointly with the embeddings. A text
 is as toxic as its most toxic passage, so a few insults in a long text are not averaged away.
 """
 
@@ -50,6 +50,12 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
 
 
+def _passage_means(logits: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Mean logit of each passage, from running sums."""
+    sums = np.concatenate([[0.0], np.cumsum(logits, dtype=np.float64)])
+    return (sums[starts + sizes] - sums[starts]) / sizes
+
+
 def subwords(words: Sequence[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets of each word's character 3- to 5-grams (with boundary marks), and how many each word has.
 
@@ -114,11 +120,10 @@ def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Sett
     del parts, words, word_ids
     n_words = np.array([len(k) for k in kept])
     tokens, text_start = np.concatenate(kept), _starts(n_words)
-    passages = [np.arange(s, s + n, settings.passage_words) for s, n in zip(text_start, n_words)]
-    passage_start = np.concatenate(passages)
-    passage_size = np.diff(np.append(passage_start, len(tokens)))
-    passage_text = np.repeat(np.arange(len(y)), [len(p) for p in passages])
-    first_passage = np.flatnonzero(np.diff(passage_text, prepend=-1))
+    n_passages = np.maximum(n_words - settings.passage_words + 1, 1)
+    passage_start, passage_text = _covered(text_start, n_passages)
+    passage_size = np.minimum(n_words, settings.passage_words)[passage_text]
+    first_passage = _starts(n_passages)
 
     log_odds = _presence_log_odds(kept, bag, bag_start, bag_size, y, settings.buckets)
     rng = np.random.default_rng(settings.seed)
@@ -131,8 +136,9 @@ def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Sett
         if step % settings.epochs_per_choice == 0:
             margin = (embeddings @ (head[:, 1] - head[:, 0])).astype(np.float32)[bag]
             word_margin = np.add.reduceat(margin, bag_start) / bag_size
-            passage_margin = np.add.reduceat(word_margin[tokens], passage_start) / passage_size
-            chosen = np.lexsort((-passage_margin, passage_text))[first_passage]
+            passage_margin = _passage_means(word_margin[tokens], passage_start, passage_size)
+            highest = np.flatnonzero(passage_margin == np.maximum.reduceat(passage_margin, first_passage)[passage_text])
+            chosen = highest[np.flatnonzero(np.diff(passage_text[highest], prepend=-1))]
             place, row = _covered(passage_start[chosen], passage_size[chosen])
             words = tokens[place]
             place, token = _covered(bag_start[words], bag_size[words])
@@ -169,8 +175,8 @@ def score_texts(texts: Sequence[str | None], model: Model, word_logits: dict[str
     for i, words in enumerate(found):
         if words:
             logits = np.fromiter(map(word_logits.__getitem__, words), np.float64, len(words))
-            starts = np.arange(0, len(words), model.passage_words)
-            out[i] += (np.add.reduceat(logits, starts) / np.diff(np.append(starts, len(words)))).max()
+            size = min(len(words), model.passage_words)
+            out[i] += _passage_means(logits, np.arange(len(words) - size + 1), size).max()
     return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
