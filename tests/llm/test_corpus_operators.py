@@ -63,6 +63,15 @@ def test_toxicity_passages_start_at_every_word():
     assert min(scores) > 0.5 and max(scores) == pytest.approx(min(scores))
 
 
+def test_toxicity_reads_long_runs_of_letters_to_their_end():
+    clean = sentences(2, 200, ["house", "river", "green", "walk", "table", "window", "bread", "cloud"])
+    # Invented insult, at the end of text without spaces.
+    model = toxicity.train(clean + [f"{t} grumblehead {t}" for t in clean], [0] * 200 + [1] * 200, toxicity.Settings(epochs=60))
+    run = "houserivergreenwalktablewindow" * 4
+    plain, toxic = toxicity.score_texts([run, run + "grumblehead"], model, {})
+    assert toxic > 0.5 > plain
+
+
 def test_sample_has_every_label(spark):
     labelled = spark.range(1200).selectExpr("id AS doc_id", "concat('l', id % 300) AS label")
     assert training.sample_per_label(labelled, 2).select("label").distinct().count() == 300

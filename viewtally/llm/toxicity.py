@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from viewtally.llm.training import collect_texts, sample_per_label, workers_find_package
 
 WORD = re.compile(r"[^\W\d_]+")
+# Longer runs of letters (scripts without spaces, run-together text) are cut into pieces that overlap by half.
+LONGEST_WORD, PIECE = 40, 16
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,15 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
 
 
+def words_of(text: str) -> list[str]:
+    """The text's words in lower case; very long runs of letters as overlapping pieces."""
+    words = WORD.findall(text.lower())
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    pieces = lambda w: [w[i:i + PIECE] for i in range(0, len(w) - PIECE // 2, PIECE // 2)] if len(w) > LONGEST_WORD else [w]
+    return [piece for w in words for piece in pieces(w)]
+
+
 def _passage_means(logits: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     """Mean logit of each passage, from running sums."""
     sums = np.concatenate([[0.0], np.cumsum(logits, dtype=np.float64)])
@@ -59,9 +70,9 @@ def _passage_means(logits: np.ndarray, starts: np.ndarray, sizes: np.ndarray | i
 def subwords(words: Sequence[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets of each word's character 3- to 5-grams (with boundary marks), and how many each word has.
 
-    Words are lower case; of very long ones the first 64 characters count.
+    Words are lower case.
     """
-    marked = [f"<{w[:64]}>" for w in words]
+    marked = [f"<{w}>" for w in words]
     chars = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     word = np.repeat(np.arange(len(marked)), sizes)
@@ -105,7 +116,7 @@ def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Sett
     word_ids: dict[str, int] = {}
     kept, y = [], []
     for text, label in zip(texts, labels):
-        ids = np.array([word_ids.setdefault(w, len(word_ids)) for w in WORD.findall(text.lower())], dtype=np.int64)
+        ids = np.array([word_ids.setdefault(w, len(word_ids)) for w in words_of(text)], dtype=np.int64)
         if len(ids):
             kept.append(ids)
             y.append(float(label))
@@ -165,7 +176,7 @@ def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Sett
 
 def score_texts(texts: Sequence[str | None], model: Model, word_logits: dict[str, float]) -> np.ndarray:
     """Probability that each text is toxic; ``word_logits`` carries known words between calls."""
-    found = [WORD.findall(text.lower()) if text else [] for text in texts]
+    found = [words_of(text) if text else [] for text in texts]
     new = list({w for words in found for w in words if w not in word_logits})
     for start in range(0, len(new), 50_000):
         part = new[start:start + 50_000]
