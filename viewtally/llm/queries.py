@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.llm import bpe, decontamination, kneser_ney, language, line_dedup, quality, simhash, token_counts, toxicity
+from viewtally.llm import bpe, decontamination, filter_audit, kneser_ney, language, line_dedup, quality, simhash, token_counts, toxicity
 from viewtally.llm.training import is_held_out
 
 
@@ -86,3 +86,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = kneser_ney.fit(documents.where("NOT held_out"))
     scored = kneser_ney.log_probability(documents, model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters keep, remove and lose per language, for each of the 120 orders they can run in."""
+    marks = filter_audit.mark_failures(_table(spark, data_dir, "documents"), keep=("lang",))
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    labelled = marks.join(labels, "doc_id", "left").select(
+        F.coalesce("lang", F.lit("")).alias("part"), *"ABCDE", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.filter_interactions(labelled, "ABCDE", measures=("good", "toxic"))
