@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.llm import bpe, decontamination, filter_audit, kneser_ney, language, line_dedup, quality, simhash, token_counts, toxicity
+from viewtally.llm import bpe, decontamination, filter_audit, kneser_ney, language, line_dedup, quality, resampling, simhash, token_counts, toxicity
 from viewtally.llm.training import is_held_out
 
 
@@ -95,3 +95,9 @@ def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = marks.join(labels, "doc_id", "left").select(
         F.coalesce("lang", F.lit("")).alias("part"), *"ABCDE", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
     return filter_audit.filter_interactions(labelled, "ABCDE", measures=("good", "toxic"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn for word use like the benchmark's; all documents are returned, undrawn ones without a rank."""
+    drawn = resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
