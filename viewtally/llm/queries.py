@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.llm import bpe, decontamination, filter_audit, kneser_ney, language, line_dedup, quality, resampling, simhash, token_counts, toxicity
+from viewtally.llm import bpe, decontamination, filter_audit, kneser_ney, language, line_dedup, mixing, quality, resampling, simhash, token_counts, toxicity
+from viewtally.llm.storage import stored
 from viewtally.llm.training import is_held_out
 
 
@@ -101,3 +102,13 @@ def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarter of the documents, drawn for word use like the benchmark's; all documents are returned, undrawn ones without a rank."""
     drawn = resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that is half as long again as the corpus; sources weigh 3, 1, 2 in turn."""
+    measured = mixing.measure(_table(spark, data_dir, "documents"))
+    sizes = mixing.source_sizes(measured)
+    weights = {name: (3, 1, 2)[i % 3] for i, name in enumerate(sizes)}
+    sources = mixing.plan_sources(sizes, weights, share=1.5, max_repeats=2)
+    placed = stored(mixing.lay_out(measured, sources))
+    return mixing.words_taken(placed, mixing.mix(placed, sources)).select("doc_id", "size", "source_size", "target", "taken")
