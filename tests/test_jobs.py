@@ -103,13 +103,6 @@ def test_etl_counts_lines_while_writing(spark, scratch):
                                "bad_duration": 1}
 
 
-def test_input_check_takes_first_existing_candidate(spark, scratch, data_root):
-    missing = f"{scratch}/no-such-folder"
-    assert jobs.find_input_dir(spark, [missing, f"{data_root}/sf0.001"]) == f"{data_root}/sf0.001"
-    with pytest.raises(FileNotFoundError, match="no-such-folder"):
-        jobs.find_input_dir(spark, [missing])
-
-
 def test_failed_run_leaves_previous_summaries(spark, scratch):
     root = f"{scratch}/etl-fail-{os.getpid()}"
     good = jobs.run_view_log_etl(spark, lines_df(spark, LOG), root)

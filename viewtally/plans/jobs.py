@@ -27,8 +27,8 @@ from viewtally.operators.silver import REJECTS_TABLE, VIEWS_TABLE, read_silver_r
 from viewtally.plans import inputs
 from viewtally.session import new_run_id, output_root, utc_run_timestamp
 from viewtally.sources import sinks
+from viewtally.sources.log_files import read_log_files
 from viewtally.sources.summary_shards import RECORD_COLUMNS, load_summary_folder, load_summary_records
-from viewtally.sources.view_log import read_text_files_as_lines
 
 # Summary datasets of the ETL and the folder each is written to.
 SUMMARY_FOLDERS = {
@@ -268,10 +268,9 @@ def run_report(spark: SparkSession, records: DataFrame, root: str, title: str =
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    """A written report read back as ``line_no, line``."""
-    return read_text_files_as_lines(spark, folder, REPORT_FILE).select(
-        F.col("line_no").cast("int").alias("line_no"), "line"
-    )
+    """A written report read back as ``line_no, line``; it is far too short to be read in several splits."""
+    return spark.read.text(f"{folder}/{REPORT_FILE}").select(
+        (F.monotonically_increasing_id() + 1).cast("int").alias("line_no"), F.col("value").alias("line"))
 
 
 def summary_report(spark: SparkSession, data_dir: str, title: str = sums.DEFAULT_REPORT_TITLE) -> DataFrame:
@@ -289,14 +288,6 @@ def report_text(spark: SparkSession, data_dir: str, title: str = sums.DEFAULT_RE
 # ---------------------------------------------------------------- daily end-to-end run
 
 
-def find_input_dir(spark: SparkSession, candidates: list[str]) -> str:
-    """The first candidate data folder that holds a view log; fails naming every candidate when none does."""
-    for folder in candidates:
-        if sinks.path_exists(spark, inputs.table_path(folder, "view_log")):
-            return folder
-    raise FileNotFoundError(f"None of these folders holds a view log: {', '.join(candidates)}")
-
-
 def run_scheduled_refresh(spark: SparkSession, lines: DataFrame, root: str,
                           title: str = sums.DEFAULT_REPORT_TITLE) -> AnalyticsResult:
     """Input check, ETL, output check, analytics, leaderboard and report.
@@ -378,8 +369,8 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export clean events as a headed CSV log, then re-ingest it through the cleaning rules."""
     events = events_only(inputs.view_log(spark, data_dir))
     folder = sinks.run_folder(output_root(spark), "csv_export", new_run_id())
-    sinks.write_csv_log(events.drop("genre"), folder)
-    return events_only(read_text_files_as_lines(spark, folder, "*.csv"))
+    sinks.write_csv_log(events.drop("genre"), f"{folder}/files")
+    return events_only(read_log_files(spark, f"{folder}/files", f"{folder}/lines"))
 
 
 # ---------------------------------------------------------------- merge into the stored summary

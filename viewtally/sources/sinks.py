@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of all files in ``folder`` and below."""
+    fs, hpath = _fs_and_path(spark, folder)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and its parents) if it does not exist yet."""
     fs, hpath = _fs_and_path(spark, path)
@@ -86,6 +92,16 @@ def point_table(df: DataFrame, name: str, folder: str, source: str = "parquet")
         spark.catalog.createTable(table, folder, source, df.schema)
 
 
+def publish_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Store all ``tables`` as Parquet in ``folder``, then let the catalog's tables of these names lead there; returns them read back."""
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    stored = {name: df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in tables.items()}
+    for name, df in stored.items():
+        point_table(df, name, f"{folder}/{name}")
+    return stored
+
+
 def _rename_file(fs, src, dst) -> None:
     if not fs.rename(src, dst):
         raise OSError(f"could not rename {src} to {dst}")

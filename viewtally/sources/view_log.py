@@ -8,7 +8,6 @@ file.  Line order inside a file is carried by ``line_no``, so the cleaning rules
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VIEW_LOG_COLUMNS = ("file_name", "line_no", "line")
 VIEW_LOG_DDL = "file_name STRING, line_no BIGINT, line STRING"
@@ -17,23 +16,3 @@ VIEW_LOG_DDL = "file_name STRING, line_no BIGINT, line STRING"
 def read_view_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a view-log table stored as Parquet, keeping only its three columns."""
     return spark.read.parquet(path).select(*VIEW_LOG_COLUMNS)
-
-
-def read_text_files_as_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """Read raw text files under ``folder`` into view-log rows with 1-based line numbers.
-
-    Each file is read whole by one task (``wholetext``) so its lines can be
-    numbered; this suits export shards of bounded size.  A final newline does not
-    start an extra line.
-    """
-    files = (
-        spark.read.option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .text(folder, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
-    return files.select(
-        "file_name",
-        F.posexplode(lines).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
