@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from viewtally.plans import catalog, cleaning, engagement, jobs, summaries
+from viewtally.plans import audience, catalog, cleaning, engagement, jobs, summaries
 from viewtally.plans.duckdb_sql import ORACLE_SQL, ORDERED_QUERIES
 
 QUERIES = {
@@ -55,6 +55,10 @@ QUERIES = {
     "viewer_retention": engagement.viewer_retention,
     "device_switching": engagement.device_switching,
     "show_completion": engagement.show_completion,
+    "similar_shows": audience.similar_shows,
+    "show_recommendations": audience.show_recommendations,
+    "weekly_viewer_flow": audience.weekly_viewer_flow,
+    "resent_files": cleaning.resent_files,
 }
 
 # The core of the cleaning and the main summary are also checked on the mid-size tables.

@@ -384,6 +384,47 @@ UNION ALL
 SELECT r.show_id, r.view_date, r.total_watch_time, r.total_views, r.unique_users, r.avg_duration
 FROM records r WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.show_id = r.show_id AND s.view_date = r.view_date)"""
 
+CSV_TO_TABLES = CLEANING_CTE + f"""
+SELECT view_date, count(*) AS total_views, CAST(sum(duration_minutes) AS BIGINT) AS total_minutes, {_HOURS} AS total_hours
+FROM clean GROUP BY view_date ORDER BY view_date DESC"""
+_SIMILAR_CTE = CLEANING_CTE + """, watched AS (SELECT DISTINCT user_id, show_id FROM clean
+), viewers AS (SELECT show_id, count(*) AS n FROM watched GROUP BY show_id
+), shared AS (
+  SELECT a.show_id, b.show_id AS similar_show_id, count(*) AS shared_viewers
+  FROM watched a JOIN watched b ON a.user_id = b.user_id AND a.show_id <> b.show_id GROUP BY ALL
+), compared AS (
+  SELECT s.*, 1000000 * shared_viewers // (v.n + w.n - shared_viewers) AS similarity
+  FROM shared s JOIN viewers v USING (show_id) JOIN viewers w ON w.show_id = s.similar_show_id
+), similar_shows AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY show_id ORDER BY similarity DESC, similar_show_id) AS INT) AS rank FROM compared QUALIFY rank <= 10
+)"""
+SIMILAR_SHOWS = _SIMILAR_CTE + """
+SELECT show_id, rank, similar_show_id, shared_viewers, similarity FROM similar_shows"""
+SHOW_RECOMMENDATIONS = _SIMILAR_CTE + """, scored AS (
+  SELECT w.user_id, s.similar_show_id AS show_id, CAST(sum(s.similarity) AS BIGINT) AS score
+  FROM watched w JOIN similar_shows s USING (show_id) GROUP BY ALL
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, show_id) AS INT) AS rank, show_id, score
+FROM scored ANTI JOIN watched USING (user_id, show_id) QUALIFY rank <= 10"""
+WEEKLY_VIEWER_FLOW = CLEANING_CTE + f""", weeks AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', {_as_date('view_date')}) AS DATE) AS week FROM clean WHERE {_valid_date('view_date')}
+), firsts_of AS (SELECT user_id, min(week) AS first_week FROM weeks GROUP BY user_id
+), states AS (
+  SELECT w.week, w.week = f.first_week AS is_new, p.week IS NOT NULL AS is_kept
+  FROM weeks w JOIN firsts_of f USING (user_id) LEFT JOIN weeks p ON p.user_id = w.user_id AND p.week = w.week - 7
+), lost AS (
+  SELECT p.week + 7 AS week, count(*) AS n FROM weeks p
+  WHERE NOT EXISTS (SELECT 1 FROM weeks w WHERE w.user_id = p.user_id AND w.week = p.week + 7) GROUP BY ALL
+)
+SELECT week AS week_start, count(*) AS active_viewers, count(*) FILTER (is_new) AS new_viewers, count(*) FILTER (is_kept) AS kept_viewers,
+       count(*) FILTER (NOT is_new AND NOT is_kept) AS regained_viewers, coalesce(any_value(lost.n), 0) AS lost_viewers
+FROM states LEFT JOIN lost USING (week) GROUP BY week"""
+RESENT_FILES = CLEANING_CTE + """, texts AS (
+  SELECT file_name, count(*) AS n_lines, list(line ORDER BY line_no) AS body FROM view_log GROUP BY file_name
+), originals AS (SELECT *, min(file_name) OVER (PARTITION BY body) AS original_file FROM texts)
+SELECT o.file_name, original_file, n_lines, count(c.file_name) AS extra_views, CAST(coalesce(sum(duration_minutes), 0) AS BIGINT) AS extra_minutes
+FROM originals o LEFT JOIN clean c USING (file_name) WHERE o.file_name <> original_file GROUP BY ALL"""
+
 # Query name -> statement.  Streaming results equal their batch counterparts once every file has arrived.
 ORACLE_SQL: dict[str, str] = {
     "clean_views": CLEAN_VIEWS,
@@ -432,6 +473,11 @@ ORACLE_SQL: dict[str, str] = {
     "viewer_retention": VIEWER_RETENTION,
     "device_switching": DEVICE_SWITCHING,
     "show_completion": SHOW_COMPLETION,
+    "csv_to_tables": CSV_TO_TABLES,
+    "similar_shows": SIMILAR_SHOWS,
+    "show_recommendations": SHOW_RECOMMENDATIONS,
+    "weekly_viewer_flow": WEEKLY_VIEWER_FLOW,
+    "resent_files": RESENT_FILES,
     "streaming_log_ingest": CLEAN_VIEWS,
     "streaming_viewership_summary": SHOW_DAY_SUMMARY_NO_TS,
     "streaming_daily_engagement": DAILY_ENGAGEMENT_FROM_LOG,
@@ -443,5 +489,5 @@ ORACLE_SQL: dict[str, str] = {
 ORDERED_QUERIES = frozenset({
     "top_shows", "daily_engagement", "top_show_days", "show_leaderboard", "top_users", "top_shows_from_log",
     "daily_engagement_from_log", "summary_sql_analytics", "summary_report", "scheduled_refresh",
-    "streaming_top_shows",
+    "streaming_top_shows", "csv_to_tables",
 })

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.session import checkpoint_root, new_run_id
 from viewtally.sources.summary_shards import SHARD_PREFIX
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -37,6 +38,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written under the shared checkpoint folder and read back: later steps don't repeat its work, nor do lost executors."""
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """Size of all files in ``folder`` and below."""
     fs, hpath = _fs_and_path(spark, folder)
