@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from viewtally.plans import audience, catalog, cleaning, engagement, jobs, summaries
+from viewtally.plans import audience, catalog, cleaning, engagement, jobs, layers, summaries
 from viewtally.plans.duckdb_sql import ORACLE_SQL, ORDERED_QUERIES
 
 QUERIES = {
@@ -24,7 +24,7 @@ QUERIES = {
     "summary_sql_analytics": jobs.summary_sql_analytics,
     "summary_report": jobs.summary_report,
     "scheduled_refresh": jobs.scheduled_refresh,
-    "medallion_build": jobs.medallion_build,
+    "medallion_build": layers.medallion_build,
     "summary_json_roundtrip": jobs.summary_json_roundtrip,
     "csv_roundtrip": jobs.csv_roundtrip,
     "summary_shard_load": summaries.summary_shard_load,

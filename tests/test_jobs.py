@@ -331,14 +331,6 @@ def test_merges_build_on_the_stored_summary(spark, scratch):
     assert sorted(r.show_id for r in merged.collect()) == ["S1", "S2", "S3"]
 
 
-def test_medallion_tables_hold_their_own_columns(spark, scratch):
-    jobs.build_medallion(spark, lines_df(spark, LOG), f"{scratch}/medallion-{os.getpid()}")
-    later = spark.newSession()
-    assert later.table("silver_views").count() == 6 and "line" not in later.table("silver_views").columns
-    assert later.table("silver_rejects").columns == ["file_name", "line_no", "line", "reject_reason"]
-    assert later.table("gold_user_summary").count() > 0
-
-
 def test_retention_leaves_out_unfinished_dates(spark):
     from viewtally.operators.loyalty import viewer_retention
 

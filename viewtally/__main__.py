@@ -10,10 +10,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from viewtally.plans import audience, catalog, cleaning, csv_jobs, engagement, jobs, refresh, summaries
+from viewtally.plans import audience, catalog, cleaning, csv_jobs, engagement, jobs, layers, refresh, summaries
 from viewtally.session import OUTPUT_DIR_CONF, build_session
 
-JOB_MODULES = (cleaning, audience, engagement, summaries, catalog, jobs, csv_jobs, refresh)
+JOB_MODULES = (cleaning, audience, engagement, summaries, catalog, jobs, csv_jobs, layers, refresh)
 
 
 def job_names() -> dict:

@@ -1,4 +1,4 @@
-"""The batch jobs: ETL, output checks, SQL analytics, report, daily run and layered build.
+"""The batch jobs: ETL, output checks, SQL analytics, report and daily run.
 
 Jobs write into fresh run folders under an output root and publish a run only
 after all of its outputs are complete, so a failed run leaves the previous
@@ -23,7 +23,7 @@ from viewtally.operators import summaries as sums
 from viewtally.operators.cleaning import (BAD_DURATION, CLEAN, EVENT_COLUMNS, SKIPPED_EMPTY, SKIPPED_FIRST,
                                          TOO_FEW_FIELDS, classify_lines, events_only, first_line_numbers)
 from viewtally.operators.joins import broadcast_if_small
-from viewtally.operators.silver import REJECTS_TABLE, VIEWS_TABLE, read_silver_rejects, read_silver_views, silver_table_path, write_silver
+from viewtally.operators.silver import read_silver_views, write_silver
 from viewtally.plans import inputs
 from viewtally.session import new_run_id, output_root, utc_run_timestamp
 from viewtally.sources import sinks
@@ -309,47 +309,6 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scheduled_refresh(spark, inputs.view_log(spark, data_dir), output_root(spark)).top_shows
 
 
-# ---------------------------------------------------------------- bronze / silver / gold
-
-
-def build_medallion(spark: SparkSession, lines: DataFrame, root: str, processed_ts: str | None = None) -> DataFrame:
-    """Store raw lines (bronze), clean events and rejects (silver) and the four summaries (gold).
-
-    Each layer is built from the stored layer below it.  Tables are published in
-    the catalog under their names once the run is complete.  Returns one row per stored
-    table with its row count, read back from storage.
-    """
-    run_id = new_run_id()
-    folder = sinks.run_folder(root, "medallion", run_id)
-    lines.write.mode("errorifexists").parquet(f"{folder}/bronze_view_lines")
-    bronze = spark.read.parquet(f"{folder}/bronze_view_lines")
-    write_silver(classify_lines(bronze), f"{folder}/silver")
-    tables = {
-        ("bronze", "bronze_view_lines"): bronze,
-        ("silver", "silver_views"): read_silver_views(spark, f"{folder}/silver"),
-        ("silver", "silver_rejects"): read_silver_rejects(spark, f"{folder}/silver"),
-    }
-    paths = {"bronze_view_lines": f"{folder}/bronze_view_lines",
-             "silver_views": silver_table_path(f"{folder}/silver", VIEWS_TABLE),
-             "silver_rejects": silver_table_path(f"{folder}/silver", REJECTS_TABLE)}
-    events = tables[("silver", "silver_views")].select(*EVENT_COLUMNS)
-    for name, df in summaries_from_events(events, processed_ts or utc_run_timestamp()).items():
-        path = paths[f"gold_{name}"] = f"{folder}/gold_{name}"
-        df.write.mode("errorifexists").parquet(path)
-        tables[("gold", f"gold_{name}")] = spark.read.parquet(path)
-    sinks.mark_complete(spark, folder, run_id)
-    for (_, name), df in tables.items():
-        sinks.point_table(df, name, paths[name])
-    counts = [df.agg(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
-                     F.count(F.lit(1)).alias("n_rows")) for (layer, name), df in tables.items()]
-    return reduce(DataFrame.unionByName, counts)
-
-
-def medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the bronze, silver and gold tables from a data folder's view log."""
-    return build_medallion(spark, inputs.view_log(spark, data_dir), output_root(spark))
-
-
 # ---------------------------------------------------------------- hand-off formats
 
 
@@ -400,5 +359,5 @@ def show_day_merge(spark: SparkSession, data_dir: str, store: str | None = None)
 __all__ = [
     "EtlRun", "AnalyticsResult", "OutputCheckFailed", "run_view_log_etl", "view_log_etl", "output_checks",
     "summary_sql_analytics", "raw_logs_table", "summary_report", "report_text", "scheduled_refresh",
-    "medallion_build", "summary_json_roundtrip", "csv_roundtrip", "show_day_merge",
+    "summary_json_roundtrip", "csv_roundtrip", "show_day_merge",
 ]

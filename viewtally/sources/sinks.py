@@ -57,6 +57,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers make sure that this process wrote it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path)) if ":/" in path else jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def rename_folder(spark: SparkSession, src: str, dst: str) -> None:
     """Move a folder this run just wrote to its final name (one rename, atomic on HDFS-like stores)."""
     fs, src_path = _fs_and_path(spark, src)
