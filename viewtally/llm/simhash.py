@@ -11,6 +11,7 @@ rows per key (33 and 65), whatever the size of a group of copies.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from viewtally.llm.components import connected_components
 from viewtally.llm.storage import stored
-from viewtally.llm.training import workers_find_package
+from viewtally.llm.training import release_memory, workers_find_package
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SEED = 42
@@ -53,8 +54,11 @@ def add_fingerprint(documents: DataFrame, text: str = "text", shingle_words: int
     workers_find_package(documents)
 
     @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([simhash(t, shingle_words) for t in texts], dtype=np.uint64).astype(np.int64))
+    def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(np.array([simhash(t, shingle_words) for t in texts], dtype=np.uint64).astype(np.int64))
+        texts = None
+        release_memory()
 
     return documents.withColumn("simhash", fingerprint(F.col(text)))
 

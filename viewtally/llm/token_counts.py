@@ -11,7 +11,8 @@ budget" are look-ups in it, without encoding any text again.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from viewtally.llm.training import workers_find_package
+from viewtally.llm.training import slices, workers_find_package
 
 MARK = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
@@ -35,17 +36,22 @@ def load_processor(path: str) -> SentencePieceProcessor:
 class PrefixCounter:
     """Token counts of text prefixes; keeps the counts of words and the pairs of pieces already seen."""
 
-    def __init__(self, processor: SentencePieceProcessor, kept_words: int = 1_000_000):
+    def __init__(self, processor: SentencePieceProcessor, kept_pairs: int = 500_000):
         self.processor = processor
-        self.kept_words = kept_words
+        self.kept_pairs = kept_pairs
         pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
         ordinary = [not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i)) for i in range(len(pieces))]
         self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
+        # Of the last word's prefixes: token counts, last pieces, and where the current piece can start.
+        self.path: tuple[list[int], list[str], list[int]] = [0], [""], [0]
         # Only pieces that merging can arrive at; encoding one alone shows it.
         self.pieces = {p for p, keep in zip(pieces, ordinary) if keep and self._stay_apart("", p)}
-        self.longest = max(map(len, self.pieces), default=1)
-        self.pairs = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
+        # Two neighbouring characters -> length of the longest piece that ends with them; 1 if they only occur further inside.
+        self.reach = {p[i:i + 2]: 1 for p in self.pieces for i in range(len(p) - 1)}
+        for piece in sorted(self.pieces, key=len):
+            if len(piece) > 1:
+                self.reach[piece[-2:]] = len(piece)
         if any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in self.pieces):
             raise ValueError("the vocabulary has pieces that span words or lines")
 
@@ -58,15 +64,21 @@ class PrefixCounter:
             self.apart[left, right] = known
         return known
 
-    def word_counts(self, word: str) -> list[int]:
-        """Token counts of the prefixes of one word, from none to all of its characters."""
-        counts, last = [0], [""]
-        pieces, pairs, apart = self.pieces, self.pairs, self.apart
-        first = 0  # no piece crosses this position, as none has the two characters around it
-        for end in range(1, len(word) + 1):
-            if end > 1 and word[end - 2:end] not in pairs:
-                first = end - 1
-            for start in range(max(first, end - self.longest), end):
+    def word_counts(self, word: str, shared: int = 0) -> list[int]:
+        """Token counts of the prefixes of one word, from none to all of its characters.
+
+        The first ``shared`` characters are those of the word before, whose counts are kept.
+        """
+        counts, last, firsts = self.path
+        del counts[shared + 1:], last[shared + 1:], firsts[shared + 1:]
+        pieces, reach, apart = self.pieces, self.reach, self.apart
+        first = firsts[-1]  # no piece crosses this position, as none has the two characters around it
+        for end in range(shared + 1, len(word) + 1):
+            longest = reach.get(word[end - 2:end]) if end > 1 else 1
+            if longest is None:
+                first, longest = end - 1, 1
+            firsts.append(first)
+            for start in range(max(first, end - longest), end):
                 piece = word[start:end]
                 if piece not in pieces:
                     continue
@@ -79,23 +91,43 @@ class PrefixCounter:
                 last.append("")
         return counts
 
+    def learn(self, texts: Iterable[str | None]) -> None:
+        """Count the prefixes of all words of the texts; of the words known before, only those that occur again are kept."""
+        words = {w for text in texts for w in self._words(text or "")}
+        self.known = {w: counts for w in words if (counts := self.known.get(w))}
+        if len(self.apart) > self.kept_pairs:
+            self.apart = {}
+        self._add(w for w in words if w not in self.known)
+
+    def _add(self, words: Iterable[str]) -> None:
+        """Count the prefixes of new words. In sorted order, neighbours share most of their characters."""
+        before = ""
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            self.known[word] = array("i", self.word_counts(word, shared)[1:]).tobytes()
+            before = word
+
     def _words(self, text: str) -> list[str]:
         return WORD.findall(MARK + text.replace(" ", MARK)) if text else []
 
-    def _own_counts(self, word: str) -> np.ndarray:
-        """Counts of a word's prefixes of at least one character, found once per word."""
-        own = self.known.get(word)
-        if own is None:
-            own = self.known[word] = np.array(self.word_counts(word)[1:], np.int32)
-        return own
-
     def prefix_counts(self, text: str | None) -> np.ndarray:
         """Element n is the token count of the text's first n characters."""
-        own = [self._own_counts(word) for word in self._words(text or "")]
-        if not own:
+        words = self._words(text or "")
+        if not words:
             return np.zeros(1, np.int32)
-        before = np.cumsum([0] + [counts[-1] for counts in own[:-1]], dtype=np.int32)
-        counts = np.concatenate(own) + np.repeat(before, [len(counts) for counts in own])
+        try:
+            own = list(map(self.known.__getitem__, words))
+        except KeyError:
+            self._add({w for w in words if w not in self.known})
+            own = list(map(self.known.__getitem__, words))
+        sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        counts = np.frombuffer(b"".join(own), np.int32)
+        totals = counts[np.cumsum(sizes) - 1]
+        counts = counts + np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes)
         counts[0] = 0  # the mark that the processor puts first
         return counts
 
@@ -103,13 +135,6 @@ class PrefixCounter:
         """The count at the text's last prefix."""
         return int(self.prefix_counts(text)[-1])
 
-    def forget(self) -> None:
-        """Drop what is kept once it exceeds the bound."""
-        if len(self.known) > self.kept_words:
-            self.known = {}
-        if len(self.apart) > self.kept_words:
-            self.apart = {}
-
 
 @lru_cache(maxsize=4)
 def worker_counter(path: str) -> PrefixCounter:
@@ -127,9 +152,11 @@ def count_prefixes(documents: DataFrame, model_file: str, text: str = "text", ou
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = worker_counter(SparkFiles.get(file_name))
         for texts in batches:
-            for start in range(0, len(texts), 500):
-                yield pd.Series([counter.prefix_counts(t) for t in texts.iloc[start:start + 500]], dtype=object)
-                counter.forget()
+            # Many texts are learnt at once, as more words share more; their counts are passed on a few texts at a time.
+            for part in slices(texts, max_rows=2500, max_chars=10_000_000):
+                counter.learn(part)
+                for few in slices(part, max_rows=200):
+                    yield pd.Series([counter.prefix_counts(t) for t in few], dtype=object)
 
     return documents.withColumn(output, count(F.col(text)))
 

@@ -17,11 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.llm.training import collect_texts, sample_per_label, workers_find_package
+from viewtally.llm.training import collect_texts, release_memory, sample_per_label, slices, workers_find_package
 
 WORD = re.compile(r"[^\W\d_]+")
 # Longer runs of letters (scripts without spaces, run-together text) are cut into pieces that overlap by half.
 LONGEST_WORD, PIECE = 40, 16
+# Words whose logits a worker remembers.
+KEPT_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -206,10 +208,13 @@ def toxicity_score(documents: DataFrame, model: Model, text: str = "text", outpu
         word_logits: dict[str, float] = {}
         for texts in batches:
             scores = []
-            for start in range(0, len(texts), 500):
-                scores.append(score_texts(texts.iloc[start:start + 500].tolist(), model, word_logits))
-                if len(word_logits) > 500_000:
+            for part in slices(texts):
+                scores.append(score_texts(part, model, word_logits))
+                if len(word_logits) > KEPT_WORDS:
                     word_logits.clear()
             yield pd.Series(np.concatenate(scores) if scores else [], dtype="float64")
+        texts = None
+        word_logits.clear()
+        release_memory()
 
     return documents.withColumn(output, score(F.col(text)))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +54,27 @@ def collect_texts(documents: DataFrame, chosen: DataFrame, max_chars: int) -> pd
     return rows.sort_values("doc_id", ignore_index=True)[["text", "label"]]
 
 
+def slices(texts: Iterable[str | None], max_rows: int = 500, max_chars: int = 2_000_000) -> Iterator[list[str | None]]:
+    """A batch of texts in parts of bounded size; a longer text is a part of its own."""
+    part, chars = [], 0
+    for text in texts:
+        size = len(text) if text else 0
+        if part and (len(part) == max_rows or chars + size > max_chars):
+            yield part
+            part, chars = [], 0
+        part.append(text)
+        chars += size
+    if part:
+        yield part
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker stays alive beside the JVM after its task, also through stages without one."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def workers_find_package(df: DataFrame) -> None:
     """Let Python workers started on this machine import the package from where this process did."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(viewtally.__file__)))
