@@ -149,21 +149,30 @@ def test_components_of_a_long_chain(spark):
 
 
 def plain_line_dedup(texts, min_words, min_documents=5):
-    """All runs of lines with enough words or in enough documents; later copies are marked, the first stays."""
+    """All runs of lines with enough words or in enough documents; later copies go, the first and all blank lines stay."""
     seen, removed = set(), collections.defaultdict(set)
-    documents = collections.Counter(l for t in texts if t is not None for l in set(t.split("\n")) if l.strip())
+    documents = collections.Counter(l for t in texts if t is not None for l in set(t.split("\n")))
     for i, text in enumerate(texts):
-        lines = [] if text is None else text.split("\n")
+        lines = [(k, l) for k, l in enumerate((text or "").split("\n")) if l.split()]
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
-                run = tuple(lines[start:end])
-                if sum(l.count(" ") + 1 for l in run) >= min_words or all(documents[l] >= min_documents for l in run):
+                run = tuple(l for _, l in lines[start:end])
+                if sum(len(l.split()) for l in run) >= min_words or all(documents[l] >= min_documents for l in run):
                     if run in seen:
-                        removed[i] |= set(range(start, end))
+                        removed[i] |= {k for k, _ in lines[start:end]}
                     seen.add(run)
     return [None if t is None else "\n".join(l for k, l in enumerate(t.split("\n")) if k not in removed[i]) for i, t in enumerate(texts)]
 
 
+def test_line_dedup_leaves_code_and_blank_lines(spark):
+    code = "\n".join(["def f():", " " * 10 + "if x:", " " * 12 + "pass", " " * 10 + "else:", " " * 12 + "return"])
+    texts = [f"first\n{code}", f"second\n{code}", "a\n" + "\n" * 24 + "b", "c\n" + "\n" * 24 + "d"]
+    assert [r["text"] for r in line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()] == texts
+    long = "\n\n".join(f"paragraph {i}" for i in range(10))
+    parted = line_dedup.remove_repeated_lines(table(spark, [long, f"x\n{long}"])).orderBy("doc_id").collect()
+    assert [r["text"] for r in parted] == [long, "x" + "\n" * 9] and [r["n_removed"] for r in parted] == [0, 10]
+
+
 @pytest.mark.parametrize("min_words", [1, 6, 20])
 def test_line_dedup_equals_brute_force(spark, min_words):
     rng = random.Random(min_words)
@@ -250,6 +259,14 @@ def test_prefix_counts_equal_the_tokenizer(spark):
     assert all((t is None) == (r["text"] is None) and len(processor.encode(r["text"] or "")) <= 5 for t, r in zip(ODD, cut))
 
 
+def test_token_ids_of_words_that_normalise_to_a_combining_mark(spark):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    texts = ["BELEDİYESİ.", "ALİ, geldi", "İ. İ, aİ.", "end. é. ǰ,"]
+    expected = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+    found = bpe.encode_texts(table(spark, texts), path).orderBy("doc_id").collect()
+    assert [np.frombuffer(r["token_ids"], "<u4").tolist() for r in found] == expected
+
+
 def test_truncation_reads_the_prefix_counts_column(spark):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     processor = token_counts.load_processor(path)

@@ -8,6 +8,8 @@ Of every interval the first occurrence stays, and the lines of the later ones ar
 repeated run is covered exactly by the shortest intervals in it that reach the minimum length, so the ranks
 are only needed to that depth. Shorter runs count once they recur in many documents; then each of their lines
 does too, so these are found line by line.
+
+Blank lines are no part of any run: lines on either side of one are neighbours, and the blank line itself stays.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.llm.storage import stored
+from viewtally.operators.joins import broadcast_if_small
+
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -23,16 +28,31 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
+def _join_spread(rows: DataFrame, table: DataFrame, keys: list[str], copies: str) -> DataFrame:
+    """``rows`` (with key and pos) joined to the stored ``table``, which has one row per ``keys`` and how many ``copies`` rows has of them.
+
+    Keys with more copies than a tenth of an average task's rows are dealt over several tasks; there can only be so many of them.
+    """
+    tasks = 10 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max((table.agg(F.sum(copies)).first()[0] or 0) // tasks, 100)
+    parts = F.ceil(F.col(copies) / most)
+    hot = table.where(F.col(copies) > most).select(*keys, parts.alias("_parts"))
+    dealt = rows.join(broadcast_if_small(hot), keys, "left").withColumn("_part", F.pmod(F.xxhash64("key", "pos"), F.coalesce("_parts", F.lit(1)))).drop("_parts")
+    return dealt.join(table.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))), [*keys, "_part"]).drop("_part", copies)
+
+
 def _first_ranks(documents: DataFrame, text: str) -> DataFrame:
-    """Lines (key, doc_id, pos, words, is_blank, rank) that occur more than once; the rank stands for the line's text.
+    """Lines (key, doc_id, pos, words, rank) that occur more than once; pos counts lines with words, the rank stands for the line's text.
 
     Rows repeated with id and text are one document, so their lines are listed once.
     """
-    lines = documents.select(document_key(text=text).alias("key"), "doc_id", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    lines = lines.select("key", "doc_id", "pos", F.xxhash64("line").alias("rank"), F.hash("line").alias("check"),
-                         (F.length("line") - F.length(F.translate("line", " ", "")) + 1).alias("words"), (F.trim("line") == "").alias("is_blank"))
-    repeated = lines.groupBy("rank", "check").count().where("count > 1").drop("count")
-    return lines.join(repeated, ["rank", "check"]).select("key", "doc_id", "pos", "words", "is_blank", "rank").distinct()
+    # The key hashes the whole text: behind a generator it is computed once, not for every line.
+    split = F.struct(document_key(text=text).alias("key"), F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"))
+    texts = documents.select("doc_id", F.explode(F.array(split)).alias("d"))
+    lines = texts.select(F.col("d.key").alias("key"), "doc_id", F.posexplode("d.lines").alias("pos", "line"))
+    lines = lines.select("key", "doc_id", "pos", F.xxhash64("line").alias("rank"), F.hash("line").alias("check"), F.regexp_count("line", F.lit(WORD)).alias("words"))
+    repeated = stored(lines.groupBy("rank", "check").agg(F.count("*").alias("copies")).where("copies > 1"))
+    return _join_spread(lines, repeated, ["rank", "check"], "copies").select("key", "doc_id", "pos", "words", "rank").distinct()
 
 
 def _doubled(ranks: DataFrame, length: int) -> DataFrame:
@@ -74,19 +94,20 @@ def _place(pos: str) -> Column:
 
 
 def _later_common_lines(lines: DataFrame, min_words: int, min_documents: int) -> DataFrame:
-    """(key, pos) of later copies of lines under ``min_words`` words that ``min_documents`` documents share; blank lines stay."""
-    short = lines.where((F.col("words") < min_words) & ~F.col("is_blank")).withColumn("place", _place("pos"))
-    in_document = short.groupBy("rank", "key").agg(F.min("place").alias("place"))
-    common = in_document.groupBy("rank").agg(F.count("*").alias("documents"), F.min("place").alias("first")).where(F.col("documents") >= min_documents)
-    return short.join(common, "rank").where("place <> first").select("key", "pos")
+    """(key, pos) of later copies of lines under ``min_words`` words that ``min_documents`` documents share."""
+    short = lines.where(F.col("words") < min_words).withColumn("place", _place("pos"))
+    in_document = short.groupBy("rank", "key").agg(F.min("place").alias("place"), F.count("*").alias("lines"))
+    common = in_document.groupBy("rank").agg(F.count("*").alias("documents"), F.min("place").alias("first"), F.sum("lines").alias("copies"))
+    common = stored(common.where(F.col("documents") >= min_documents).drop("documents"))
+    return _join_spread(short, common, ["rank"], "copies").where("place <> first").select("key", "pos")
 
 
 def repeated_lines(documents: DataFrame, text: str = "text", min_words: int = 20, min_documents: int = 5) -> DataFrame:
-    """(key, pos) of every line in a later copy of a repeated run of lines.
+    """(key, pos) of every line in a later copy of a repeated run of lines; pos counts lines with words from 0.
 
     A run counts if it holds at least ``min_words`` words, however rare it is, or if at least ``min_documents``
-    documents share it, however short it is; blank lines alone are no such run. The first copy, by doc_id (nulls last)
-    and position, stays. Words are parted by blanks.
+    documents share it, however short it is. The first copy, by doc_id (nulls last) and position, stays. Words are parted by
+    ASCII white space.
     """
     lines = stored(_first_ranks(documents, text))
     common = _later_common_lines(lines, min_words, min_documents)
@@ -123,23 +144,26 @@ def _later_long_runs(lines: DataFrame, min_words: int) -> DataFrame:
     return later.select("key", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("pos"))
 
 
-def remove_repeated_lines(documents: DataFrame, text: str = "text", min_words: int = 20, min_documents: int = 5) -> DataFrame:
-    """Delete later copies of repeated line runs; adds ``n_lines`` and ``n_removed``.
+def remove_repeated_lines(documents: DataFrame, text: str = "text", min_words: int = 20, min_documents: int = 5,
+                          counts: tuple[str, str] = ("n_lines", "n_removed")) -> DataFrame:
+    """Delete later copies of repeated line runs; ``counts`` names the columns added: the text's lines, and how many were deleted.
 
     Runs of at least ``min_words`` words count from their second copy on, shorter ones if at least ``min_documents``
-    documents share them.
-    Null texts stay null, a document that only repeats others keeps its row with an empty text, and rows
-    repeated with id and text are one document, so they are treated alike.
+    documents share them. Blank lines stay. Null texts stay null, a document that only repeats others keeps its row without
+    words, and rows repeated with id and text are one document, so they are treated alike.
     """
     removed = repeated_lines(documents, text, min_words, min_documents).groupBy(F.col("key").alias("_key")).agg(F.collect_list("pos").alias("_removed"))
     joined = documents.withColumn("_key", document_key(text=text)).join(removed, "_key", "left")
-    lines = F.split(text, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    shortened = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
+    # Behind generators, the text is split and its lines with words are found once, not for every line looked up below.
+    joined = joined.select("*", F.explode(F.array(F.split(text, "\n"))).alias("_lines"))
+    places = F.sequence(F.lit(0), F.size("_lines") - 1)
+    with_words = F.when(F.col("_removed").isNotNull(), F.filter(places, lambda i: F.get("_lines", i).rlike(WORD)))
+    joined = joined.select("*", F.explode(F.array(with_words)).alias("_with_words"))
+    kept = F.array_except(places, F.transform("_removed", lambda n: F.get("_with_words", n)))
+    shortened = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     return (
-        joined.withColumn("_lines", lines)
-        .withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0)))
-        .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)))
+        joined.withColumn(counts[0], F.coalesce(F.size("_lines"), F.lit(0)))
+        .withColumn(counts[1], F.coalesce(F.size("_removed"), F.lit(0)))
         .withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(shortened))
-        .drop("_key", "_lines", "_removed")
+        .drop("_key", "_lines", "_removed", "_with_words")
     )
