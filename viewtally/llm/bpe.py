@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from viewtally.llm.training import workers_find_package
+from viewtally.llm.training import slices, workers_find_package
 
 SPACE = re.compile(r"[ \n]")
 WINDOW = 16
@@ -56,7 +56,7 @@ class ChunkEncoder:
     Ids are bytes: little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, tokenizer: Tokenizer, average_chunk: int = 512, kept_chars: int = 4_000_000, kept_words: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer, average_chunk: int = 512, kept_chars: int = 4_000_000, kept_words: int = 150_000):
         self.tokenizer = tokenizer
         self.average_chunk = average_chunk
         self.kept_chars, self.kept_words = kept_chars, kept_words
@@ -69,9 +69,11 @@ class ChunkEncoder:
 
     def _learn_words(self, words: list[str]) -> None:
         """Encode new words, a few hundred at a time in one text; white space never joins two words' tokens."""
-        # A final full stop or comma after a letter is a token of its own, so "end." is "end" and ".".
-        pointed = [w for w in words if w[-1] in ".," and w[:-1].isalpha()]
-        new = {w for w in words if w[-1] not in ".," or not w[:-1].isalpha()} | {w[:-1] for w in pointed} | {".", ","}
+        # A final full stop or comma after an ASCII letter is a token of its own, so "end." is "end" and ".". Other letters
+        # may be normalised to end in a combining mark, which joins the full stop.
+        is_pointed = lambda w: w[-1] in ".," and w[:-1].isalpha() and w[-2].isascii()
+        pointed = [w for w in words if is_pointed(w)]
+        new = {w for w in words if not is_pointed(w)} | {w[:-1] for w in pointed} | {".", ","}
         new = {w for w in new if w not in self.words}
         groups = [(g, True) for g in _groups([w for w in new if w.isalpha()])]
         groups += [(g, False) for g in _groups([w for w in new if not w.isalpha()])]
@@ -141,7 +143,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, text: str = "text",
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = worker_encoder(SparkFiles.get(file_name), average_chunk)
         for texts in batches:
-            ids = [i for start in range(0, len(texts), 500) for i in encoder.encode(texts.iloc[start:start + 500].tolist())]
+            ids = [i for part in slices(texts) for i in encoder.encode(part)]
             yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]})
 
     return documents.withColumn("_encoded", encode(F.col(text))).select("*", "_encoded.*").drop("_encoded")

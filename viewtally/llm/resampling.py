@@ -105,17 +105,17 @@ def gumbel_noise(key: Column, seed: int) -> Column:
     return F.floor(-1000.0 * F.log(-F.log(share)))
 
 
-def _splitters(rows: DataFrame, score: str, key: str, segments: int) -> list[tuple]:
+def splitters(rows: DataFrame, score: str, key: str, segments: int) -> list[tuple]:
     """Positions that cut ``rows`` into about equal segments, from regular samples of the sorted partitions."""
     distance = F.lit(max(rows.count() // (segments * SAMPLES_PER_SEGMENT), 1))
     # The lower 33 bits of the id number a partition's rows; partitions start to count at different places.
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + F.pmod(F.xxhash64(F.spark_partition_id()), distance)
     runs = rows.select(score, key).sortWithinPartitions(F.desc(score), F.asc_nulls_last(key)).withColumn("_place", place)
-    samples = sorted(_position(s, k) for s, k in runs.where(F.col("_place") % distance == 0).select(score, key).collect())
+    samples = sorted(position(s, k) for s, k in runs.where(F.col("_place") % distance == 0).select(score, key).collect())
     return [samples[i * len(samples) // segments] for i in range(1, segments)] if samples else []
 
 
-def _position(score: int, key: object) -> tuple:
+def position(score: int, key: object) -> tuple:
     """Orders rows by falling score, then rising key, nulls last."""
     return -score, key is None, key
 
@@ -129,12 +129,12 @@ def add_rank(rows: DataFrame, score: str, key: str) -> DataFrame:
     spark = rows.sparkSession
     workers_find_package(rows)
     segments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // SEGMENT_ROWS)
-    splitters = _splitters(rows, score, key, segments)
+    bounds = splitters(rows, score, key, segments)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = zip(batch.column(score).to_pylist(), batch.column(key).to_pylist())
-            segment = pa.array([bisect_right(splitters, _position(s, k)) for s, k in places], pa.int32())
+            segment = pa.array([bisect_right(bounds, position(s, k)) for s, k in places], pa.int32())
             yield pa.RecordBatch.from_arrays([*batch.columns, segment], names=[*batch.schema.names, "_segment"])
 
     dealt = rows.mapInArrow(deal, StructType([*rows.schema.fields, StructField("_segment", IntegerType())]))
