@@ -53,6 +53,16 @@ def test_shard_load_failures(spark):
         load_summary_records(shard_lines(spark, {"viewership_summary-1.json": ['{"show_id": "S1", "view']}))
 
 
+@pytest.mark.parametrize("line", ["{'show_id': 'S1'}", '{"show_id": "S1"} trailing', '{"show_id": "S1", "view'])
+def test_folders_reject_the_lines_that_tables_reject(spark, tmp_path, line):
+    # Invalid records, made up for the test.
+    (tmp_path / "viewership_summary-1.json").write_text(f'{record("S2", "2026-01-01", 5, 1)}\n\n{line}\n')
+    with pytest.raises(Exception):
+        load_summary_folder(spark, str(tmp_path)).collect()
+    with pytest.raises(Exception):
+        load_summary_records(shard_lines(spark, {"viewership_summary-1.json": [line]})).collect()
+
+
 def test_summary_folder_round_trip_keeps_text(spark, scratch):
     df = spark.createDataFrame(
         [("Sé中", "2026-01-01", 10, 3, None, 3.33, "2026-01-01T00:00:00.000000")],

@@ -78,7 +78,7 @@ def check_loadable(lines: DataFrame) -> None:
         F.max(F.when(is_record, strict_record(F.col("line")).isNotNull().cast("int"))).alias("records"),
     ).first()
     if not stats["shards"]:
-        raise NoSummaryShards("No summary JSON shards found")
+        raise NoSummaryShards("the summary folder has no shard to load")
     if not stats["records"]:
         raise EmptySummary("Summary shards hold no record")
 
@@ -90,19 +90,10 @@ def load_summary_records(lines: DataFrame) -> DataFrame:
 
 
 def read_summary_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read show-day records from a folder of JSON Lines shards, by the same rules.
-
-    Uses Spark's JSON reader with an explicit schema (no inference pass) and
-    FAILFAST; blank lines are skipped by the reader.  ``file_name`` comes from
-    the file metadata.
-    """
-    df = (
-        spark.read.schema(SUMMARY_RECORD_DDL)
-        .option("mode", "FAILFAST")
-        .option("pathGlobFilter", SHARD_GLOB)
-        .json(folder)
-    )
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *RECORD_COLUMNS)
+    """Read show-day records from a folder of JSON Lines shards, by the same rules as from the table of their lines."""
+    lines = spark.read.option("pathGlobFilter", SHARD_GLOB).option("lineSep", "\n").text(folder)
+    records = lines.where(~is_blank(F.col("value"))).select(F.col("_metadata.file_name").alias("file_name"), strict_record(F.col("value")).alias("r"))
+    return records.select("file_name", "r.*")
 
 
 def load_summary_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,11 +102,11 @@ def load_summary_folder(spark: SparkSession, folder: str) -> DataFrame:
         df = read_summary_folder(spark, folder)
     except Exception as exc:  # Spark raises its own error type for a path with no matching file
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            raise NoSummaryShards(f"No summary JSON shards found in {folder}") from exc
+            raise NoSummaryShards(f"{folder} has no summary shard to load") from exc
         raise
     if df.isEmpty():
         files = df.inputFiles()
         if not files:
-            raise NoSummaryShards(f"No summary JSON shards found in {folder}")
+            raise NoSummaryShards(f"{folder} has no summary shard to load")
         raise EmptySummary(f"Summary shards in {folder} hold no record")
     return df
