@@ -30,16 +30,29 @@ def _is_placeholder(template: Column) -> Column:
 
 
 def _template(tokens: Column) -> Column:
-    """Placeholders for numbers, names (capitals not after a sentence mark) and units (after a number); other words in lower case."""
+    """Placeholders for numbers, names (capitals not after a sentence mark) and units (after a number); other words in lower case.
+
+    Capitals don't mark names in text that is all in capitals: a word beside another one in capitals is an ordinary word.
+    """
     initial = lambda w: F.substring(w, 1, 1)
     is_number = lambda w: initial(w).between("0", "9")
+    in_capitals = lambda w: (w == F.upper(w)) & (w != F.lower(w))
+
+    def shouted(word: Column, i: Column) -> Column:
+        """Whether the next word on either side, past one number at most, is a longer one in capitals too."""
+        def beside(step: int) -> Column:
+            near, far = (F.when(i + k >= 0, F.get(tokens, i + k)) for k in (step, 2 * step))
+            other = F.when(is_number(near), far).otherwise(near)
+            return F.coalesce(in_capitals(other) & (F.length(F.ltrim(other, F.lit(MARKS))) > 1), F.lit(False))
+
+        return in_capitals(word) & (beside(-1) | beside(1))
 
     def kind(word: Column, i: Column) -> Column:
         after_number = (i > 0) & is_number(F.get(tokens, i - 1))
         return (
             F.when(is_number(word), NUMBER)
             .when(after_number & F.lower(word).isin(*UNITS.split()), UNIT)
-            .when(initial(word) != F.lower(initial(word)), NAME)
+            .when((initial(word) != F.lower(initial(word))) & ~shouted(word, i), NAME)
             .otherwise(F.lower(F.ltrim(word, F.lit(MARKS))))
         )
 
@@ -58,16 +71,21 @@ def _templates(texts: DataFrame, key: str, text: str, size: int = 1) -> DataFram
 
 
 def _item_templates(benchmark: DataFrame) -> DataFrame:
-    """(item_id, tokens, template), with a first word both as a name and as an ordinary word.
+    """(item_id, tokens, template) in every form that a document may show an item in.
 
-    Which of them it is in a document depends on what stands before it there.
+    A first word is a name or an ordinary word, depending on what stands before it there. Names are ordinary
+    words where a copy is all in lower case or all in capitals.
     """
     items = _templates(benchmark, "item_id", "text")
-    word = F.ltrim(F.get("tokens", F.lit(0)), F.lit(MARKS))
-    forms = F.when(F.get("template", F.lit(0)) == NUMBER, F.array(F.lit(NUMBER))).otherwise(F.array(F.lit(NAME), F.lower(word)))
+    words = F.transform("tokens", lambda w: F.ltrim(w, F.lit(MARKS)))
+    folded = F.transform("template", lambda t, i: F.when(t == NAME, F.lower(F.get("words", i))).otherwise(t))
+    named = F.when(F.get("template", F.lit(0)) == NUMBER, F.array(F.lit(NUMBER))).otherwise(F.array(F.lit(NAME), F.lower(F.get("words", F.lit(0)))))
     rest = lambda name: F.slice(name, F.lit(2), F.size(name))
-    return items.select("item_id", F.concat(F.array(word), rest("tokens")).alias("tokens"), "template", F.explode(forms).alias("form")).select(
-        "item_id", "tokens", F.concat(F.array("form"), rest("template")).alias("template"))
+    plain = F.transform(named, lambda first: F.concat(F.array(first), rest("template")))
+    return (
+        items.withColumn("words", words)
+        .select("item_id", F.concat(F.slice("words", 1, 1), rest("tokens")).alias("tokens"), F.explode(F.array_union(plain, F.array(folded))).alias("template"))
+    )
 
 
 def template_windows(templates: DataFrame, key: str, size: int) -> DataFrame:
@@ -130,7 +148,7 @@ def _whole_matches(documents: DataFrame, items: DataFrame, key: str, text: str,
     slots = F.transform(F.filter(pairs, lambda p: _is_placeholder(p.kind)), lambda p: F.struct(p.item_slot.alias("item_slot"), p.slot.alias("slot")))
     matched = found.select(key, "item_id", F.size("item_template").alias("tokens"), F.array_distinct(slots).alias("slots"),
                            F.size(F.filter("item_template", lambda t: ~_is_placeholder(t))).alias("ordinary"))
-    changed = F.size(F.filter("slots", lambda s: s.item_slot != s.slot))
+    changed = F.size(F.filter("slots", lambda s: F.lower(s.item_slot) != F.lower(s.slot)))
     return (
         matched.where(_is_consistent(F.col("slots"))).select(key, "item_id", F.lit(1.0).alias("similarity"), changed.alias("changed_values"), "ordinary")
         .where((F.col("changed_values") == 0) | (F.col("ordinary") >= TELLING_WORDS)).drop("ordinary")
@@ -143,7 +161,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
 
     ``similarity`` is the share of the item's template windows found in one occurrence, in runs of the item's
     order; the best occurrence counts. ``changed_values`` counts the item's values that became another there. Items
-    so short that one missing window is too many are found by their whole template. Null texts hold nothing.
+    so short that one missing window is too many are found by their whole template. Copies all in lower case or all
+    in capitals are found too, with the item's own names. Null texts hold nothing.
     """
     templates = stored(_item_templates(benchmark))
     # Up to this length, windows of a run may leave out values between their ends.
@@ -163,7 +182,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     )
     matched = _occurrences(runs, key).select(
         key, "item_id", (F.size("places") / F.col("total")).alias("similarity"),
-        F.size(F.filter("slots", lambda s: s.item_slot != s.slot)).alias("changed_values"),
+        F.size(F.filter("slots", lambda s: F.lower(s.item_slot) != F.lower(s.slot))).alias("changed_values"),
     )
     lengths = [r[0] for r in short.select(F.size("template")).distinct().collect()]
     if lengths:
