@@ -9,6 +9,7 @@ is as toxic as its most toxic passage, so a few insults in a long text are not a
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -28,13 +29,21 @@ KEPT_WORDS = 100_000
 
 @dataclass(frozen=True)
 class Settings:
-    """Training parameters; the sample holds about ``documents_per_label`` toxic and as many clean texts."""
+    """Training parameters; the sample holds about ``documents_per_label`` toxic and as many clean texts, of ``max_chars`` characters in all.
+
+    The ``telling_`` values say which words are also learnt misspelt: those with that many places in toxic texts, or
+    places for that share of them, and at most that many forms. Such passages weigh ``altered_share`` of the toxic texts.
+    """
 
     documents_per_label: int = 2500
-    max_chars: int = 10_000
+    max_chars: int = 40_000_000
     buckets: int = 1 << 16
     dimensions: int = 8
     passage_words: int = 4
+    telling_places: int = 10
+    telling_share: float = 0.02
+    telling_forms: int = 4
+    altered_share: float = 0.3
     epochs: int = 100
     epochs_per_choice: int = 20
     learning_rate: float = 0.1
@@ -63,10 +72,10 @@ def words_of(text: str) -> list[str]:
     return [piece for w in words for piece in pieces(w)]
 
 
-def _passage_means(logits: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-    """Mean logit of each passage, from running sums."""
+def _passage_means(logits: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int, full: int) -> np.ndarray:
+    """Mean logit of each passage, from running sums; one shorter than ``full`` words counts as filled up with neutral ones."""
     sums = np.concatenate([[0.0], np.cumsum(logits, dtype=np.float64)])
-    return (sums[starts + sizes] - sums[starts]) / sizes
+    return (sums[starts + sizes] - sums[starts]) / full
 
 
 def subwords(words: Sequence[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,22 +118,80 @@ def _covered(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.arange(len(row)) - _starts(sizes)[row] + starts[row], row
 
 
+def _misspellings(word: str, rng: np.random.Generator) -> set[str]:
+    """The word with one letter doubled, swapped with the next, or replaced by another of its alphabet's letters."""
+    letters = sorted(set(word) | {chr(ord(c) + step) for c in word for step in (-2, -1, 1, 2)})
+    letters = [c for c in letters if WORD.fullmatch(c)]
+    altered = set()
+    for i, letter in enumerate(word):
+        altered |= {word[:i] + letter + word[i:], word[:i] + word[i + 1:i + 2] + letter + word[i + 2:]}
+        altered |= {word[:i] + other + word[i + 1:] for other in rng.choice(letters, 3)}
+    return altered - {word}
+
+
+def _pieces(word: str, size: int = 4) -> set[str]:
+    return {word[i:i + size] for i in range(max(len(word) - size, 0) + 1)}
+
+
+def _telling_words(texts: Sequence[list[str]], labels: Sequence[float], settings: Settings) -> list[str]:
+    """Words that toxic texts hold between many different neighbours, and clean texts hardly ever, nor words built alike.
+
+    Copies of one text share a word's neighbours, so what a few copied texts happen to say is not taken for an insult.
+    A stem with many forms is left out: its forms teach each other what they share.
+    """
+    places: tuple[dict, dict] = ({}, {})
+    for words, label in zip(texts, labels):
+        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+            places[int(label)].setdefault(word, set()).add((before, after))
+    toxic = sum(labels)
+    odds = toxic / max(len(labels) - toxic, 1)
+    enough = max(settings.telling_places, settings.telling_share * toxic)
+    telling = [w for w, seen in places[1].items()
+               if len(seen) >= enough and len(seen) >= 20 * odds * (len(places[0].get(w, ())) + 1)]
+    common = set().union(*(_pieces(w) for w, seen in places[0].items() if len(seen) > 2))
+    telling = [w for w in telling if 2 * len(_pieces(w) & common) <= len(_pieces(w))]
+    stems = Counter(w[:4] for w in telling)
+    return sorted(w for w in telling if stems[w[:4]] <= settings.telling_forms)
+
+
+def altered_passages(texts: Sequence[list[str]], labels: Sequence[float], settings: Settings) -> list[list[str]]:
+    """Each telling word as it is and misspelt, among words of clean texts: toxic passages to learn from beside the real ones.
+
+    A text is learnt from its worst passage, so a word that always has worse company would not be learnt otherwise.
+    """
+    rng = np.random.default_rng(settings.seed)
+    clean = [words for words, label in zip(texts, labels) if not label]
+    harmless = set().union(*clean)
+    passages = []
+    for word in _telling_words(texts, labels, settings):
+        for form in sorted({word} | _misspellings(word, rng) - harmless):
+            words = clean[rng.integers(len(clean))]
+            start = rng.integers(len(words))
+            company = words[start:start + settings.passage_words - 1]
+            place = rng.integers(len(company) + 1)
+            passages.append([*company[:place], form, *company[place:]])
+    return passages
+
+
 def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Settings()) -> Model:
     """Fit embeddings and softmax weights together by full-batch Adam.
 
     Each text is represented by its most toxic passage under the current model, which is how it is
     scored later. With one class only, or no words at all, the model always returns that class.
     """
-    word_ids: dict[str, int] = {}
-    kept, y = [], []
-    for text, label in zip(texts, labels):
-        ids = np.array([word_ids.setdefault(w, len(word_ids)) for w in words_of(text)], dtype=np.int64)
-        if len(ids):
-            kept.append(ids)
-            y.append(float(label))
-    y = np.array(y)
+    found = [(words, float(label)) for text, label in zip(texts, labels) if (words := words_of(text))]
+    y = np.array([label for _, label in found])
     if not len(y) or y.min() == y.max():
         return Model(np.zeros(settings.buckets, np.float32), 20.0 if len(y) and y[0] else -20.0, settings.passage_words)
+    altered = altered_passages([words for words, _ in found], y, settings)
+    found += [(words, 1.0) for words in altered]
+    n_texts = len(y)
+    importance = np.append(np.ones(n_texts), np.full(len(altered), settings.altered_share * y.sum() / max(len(altered), 1)))
+    importance /= importance.sum()
+    y = np.append(y, np.ones(len(altered)))
+    word_ids: dict[str, int] = {}
+    kept = [np.array([word_ids.setdefault(w, len(word_ids)) for w in words], dtype=np.int64) for words, _ in found]
+    del found
 
     words = list(word_ids)
     parts = [subwords(words[i:i + 20_000], settings.buckets) for i in range(0, len(words), 20_000)]
@@ -138,7 +205,7 @@ def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Sett
     passage_size = np.minimum(n_words, settings.passage_words)[passage_text]
     first_passage = _starts(n_passages)
 
-    log_odds = _presence_log_odds(kept, bag, bag_start, bag_size, y, settings.buckets)
+    log_odds = _presence_log_odds(kept[:n_texts], bag, bag_start, bag_size, y[:n_texts], settings.buckets)
     rng = np.random.default_rng(settings.seed)
     direction = np.ones(settings.dimensions) / np.sqrt(settings.dimensions)
     embeddings = log_odds[:, None] * direction * settings.passage_words + rng.normal(0, 0.01, (settings.buckets, settings.dimensions))
@@ -149,21 +216,21 @@ def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Sett
         if step % settings.epochs_per_choice == 0:
             margin = (embeddings @ (head[:, 1] - head[:, 0])).astype(np.float32)[bag]
             word_margin = np.add.reduceat(margin, bag_start) / bag_size
-            passage_margin = _passage_means(word_margin[tokens], passage_start, passage_size)
+            passage_margin = _passage_means(word_margin[tokens], passage_start, passage_size, settings.passage_words)
             highest = np.flatnonzero(passage_margin == np.maximum.reduceat(passage_margin, first_passage)[passage_text])
             chosen = highest[np.flatnonzero(np.diff(passage_text[highest], prepend=-1))]
             place, row = _covered(passage_start[chosen], passage_size[chosen])
             words = tokens[place]
             place, token = _covered(bag_start[words], bag_size[words])
             buckets, text_row = bag[place], row[token]
-            weight = 1 / (bag_size[words][token] * passage_size[chosen][text_row])
+            weight = 1 / (bag_size[words][token] * settings.passage_words)
             row_start = np.flatnonzero(np.diff(text_row, prepend=-1))
         text_vectors = np.add.reduceat(embeddings[buckets] * weight[:, None], row_start, axis=0)
         logits = text_vectors @ head + bias
         error = np.exp(logits - logits.max(axis=1, keepdims=True))
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(y)), y.astype(int)] -= 1
-        error /= len(y)
+        error *= importance[:, None]
         back = error @ head.T
         gradient = np.stack([np.bincount(buckets, back[text_row, d] * weight, settings.buckets)
                              for d in range(settings.dimensions)], axis=1)
@@ -189,7 +256,7 @@ def score_texts(texts: Sequence[str | None], model: Model, word_logits: dict[str
         if words:
             logits = np.fromiter(map(word_logits.__getitem__, words), np.float64, len(words))
             size = min(len(words), model.passage_words)
-            out[i] += _passage_means(logits, np.arange(len(words) - size + 1), size).max()
+            out[i] += _passage_means(logits, np.arange(len(words) - size + 1), size, model.passage_words).max()
     return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
