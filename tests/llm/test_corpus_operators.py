@@ -72,6 +72,37 @@ def test_toxicity_reads_long_runs_of_letters_to_their_end():
     assert toxic > 0.5 > plain
 
 
+def test_toxicity_finds_misspelt_insults_that_always_have_worse_company():
+    rng = random.Random(3)
+    words = ["house", "river", "green", "walk", "table", "window", "bread", "cloud", "people", "street", "morning", "paper"]
+    clean = [" ".join(rng.choices(words, k=20)) for _ in range(600)]
+    # Invented insults; the second never comes without the first.
+    toxic = [" ".join(rng.sample([*t.split(), "zugzwump", "zugzwump", "frobnick"], 23)) for t in clean[:200]]
+    model = toxicity.train(clean + toxic, [0] * 600 + [1] * 200)
+    score = lambda w: toxicity.score_texts([f"the green house {w} by the river and the street"], model, {})[0]
+    assert min(map(score, ["frobnick", "frobbnick", "frobnikc", "frobnnick", "zugzwmup"])) > 0.5 > score("window")
+
+
+def test_training_texts_of_any_length_within_a_budget(spark):
+    texts = ["a" * 50_000, "b" * 50_000, "c" * 10, *["d" * 1000] * 400]
+    chosen = spark.createDataFrame([(i, str(min(i, 3))) for i in range(len(texts))], "doc_id LONG, label STRING")
+    every = training.collect_texts(table(spark, texts), chosen, 10_000_000)
+    assert every["text"].tolist() == texts
+    fewer = training.collect_texts(table(spark, texts), chosen, 400_000)
+    assert set(fewer["label"]) == set("0123") and 50 < (fewer["label"] == "3").sum() < 150
+
+
+def test_quality_dictionaries_hold_pieces_from_anywhere():
+    texts = ["x" * 5000 + "y" * 5000] * 100
+    content = quality._dictionary(texts, 10_000)
+    assert len(content) == 10_000 and 0.3 < content.count(b"y") / len(content) < 0.7
+
+
+def test_language_columns_may_clash(spark):
+    found = language.identify_language(table(spark, ["abc"]), language.train(["abc"], ["en"])).first()
+    assert (found["lang_pred"], found["score"], found["words"]) == ("en", 1.0, 7)
+
+
 def test_sample_has_every_label(spark):
     labelled = spark.range(1200).selectExpr("id AS doc_id", "concat('l', id % 300) AS label")
     assert training.sample_per_label(labelled, 2).select("label").distinct().count() == 300
@@ -235,6 +266,17 @@ def test_decontamination_finds_short_questions(spark):
     assert {(r["doc_id"], r["item_id"]): r["changed_values"] for r in found} == expected and len(found) == len(expected)
 
 
+def test_decontamination_finds_copies_in_any_letter_case(spark):
+    # Invented benchmark questions.
+    long = "A train leaves Paris with 120 people and drives 45 km to Lyon. How many people leave the train when Lyon is reached?"
+    questions = [long, "What is the capital city of France?", "How many legs do 3 spiders have?"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id LONG, text STRING")
+    copies = [f"{before}{form(q)}{after}" for q in questions for form in (str, str.lower, str.upper) for before, after in (("", ""), ("so they ask ", " and go"))]
+    clean = ["THE TRAIN IS LATE AND PEOPLE LEAVE", "the capital city of france is large", "NASA and the UN met in Paris"]
+    found = decontamination.contaminated(table(spark, copies + clean), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i // 6) for i in range(18)} and all(r["changed_values"] == 0 for r in found)
+
+
 def test_encoding_equals_the_tokenizer(spark):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -38,10 +38,14 @@ FAMILY_OF = {language: family for family, languages in FAMILIES.items() for lang
 
 @dataclass(frozen=True)
 class Settings:
-    """Training parameters; the sample holds about ``documents_per_language`` texts of each language."""
+    """Training parameters; the sample holds about ``documents_per_language`` texts of each language.
+
+    It holds fewer of each where all would exceed ``max_chars`` characters, or ``matrix_bytes`` as histograms.
+    """
 
     documents_per_language: int = 500
-    max_chars: int = 20_000
+    max_chars: int = 40_000_000
+    matrix_bytes: int = 256 << 20
     buckets: int = 1 << 13
     epochs: int = 200
     penalty: float = 1e-4
@@ -67,16 +71,17 @@ def histogram(text: str, buckets: int) -> np.ndarray:
         grams.append(grams[-1][:-1] * np.uint32(69_069) + chars[n - 1:] + np.uint32(n))
     hashed = np.concatenate(grams) * np.uint32(0x9E3779B1) >> np.uint32(12)
     counts = np.bincount((hashed % np.uint32(buckets)).astype(np.int64), minlength=buckets)
-    return np.sqrt(counts / counts.sum())
+    return np.sqrt(counts / counts.sum()).astype(np.float32)
 
 
 def _support_vectors(x: np.ndarray, y: np.ndarray, settings: Settings) -> tuple[np.ndarray, float]:
     """Linear support vector machine (labels -1, 1) by averaged subgradient steps on the class-balanced hinge loss."""
-    w, b, mean_w, mean_b = np.zeros(x.shape[1]), 0.0, np.zeros(x.shape[1]), 0.0
-    weight = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum())
+    w, b, mean_w, mean_b = np.zeros(x.shape[1], x.dtype), 0.0, np.zeros(x.shape[1]), 0.0
+    weight = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum()).astype(x.dtype)
+    y = y.astype(x.dtype)
     for step in range(1, settings.epochs + 1):
         active = weight * y * (y * (x @ w + b) < 1)
-        rate = 20 / np.sqrt(step)
+        rate = 20 / step**0.5
         w += rate * (x.T @ active - settings.penalty * w)
         b += 0.1 * rate * active.sum()
         mean_w += (w - mean_w) / step
@@ -87,7 +92,9 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, settings: Settings) -> tuple[
 def train(texts: Sequence[str], languages: Sequence[str], settings: Settings = Settings()) -> Model:
     """Fit one machine per pair of families, and one per pair of languages of the same family."""
     usable = [(t, l) for t, l in zip(texts, languages) if t and LETTER.search(t)]
-    x = np.array([histogram(t, settings.buckets) for t, _ in usable]).reshape(len(usable), settings.buckets)
+    x = np.empty((len(usable), settings.buckets), np.float32)
+    for row, (text, _) in zip(x, usable):
+        row[:] = histogram(text, settings.buckets)
     language = np.array([l for _, l in usable], dtype=object)
     family = np.array([settings.family_of.get(l, l) for l in language], dtype=object)
     families = {f: sorted(set(language[family == f])) for f in sorted(set(family))}
@@ -139,12 +146,13 @@ def identify_texts(texts: Sequence[str | None], model: Model) -> pd.DataFrame:
 def fit(documents: DataFrame, settings: Settings = Settings()) -> Model:
     """Train on a bounded sample of ``documents`` (doc_id, text, lang) that have a language."""
     labelled = documents.select("doc_id", F.col("lang").alias("label"))
-    sample = collect_texts(documents, sample_per_label(labelled, settings.documents_per_language), settings.max_chars)
+    max_rows = settings.matrix_bytes // (4 * settings.buckets)
+    sample = collect_texts(documents, sample_per_label(labelled, settings.documents_per_language, max_rows), settings.max_chars)
     return train(sample["text"], sample["label"], settings)
 
 
-def identify_language(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) for every whole text."""
+def identify_language(documents: DataFrame, model: Model, text: str = "text", outputs: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language and its score (0 to 1) for every whole text, as ``outputs``; columns of these names are replaced."""
     workers_find_package(documents)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -152,4 +160,6 @@ def identify_language(documents: DataFrame, model: Model, text: str = "text") ->
         for texts in batches:
             yield identify_texts(texts.tolist(), model)
 
-    return documents.withColumn("_language", identify(F.col(text))).select("*", "_language.*").drop("_language")
+    kept = [c for c in documents.columns if c not in outputs]
+    found = documents.select(*kept, identify(F.col(text)).alias("_language"))
+    return found.select(*kept, F.col("_language.lang_pred").alias(outputs[0]), F.col("_language.score").alias(outputs[1]))

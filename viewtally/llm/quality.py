@@ -24,10 +24,10 @@ from viewtally.llm.training import collect_texts, sample_per_label, workers_find
 
 @dataclass(frozen=True)
 class Settings:
-    """Training parameters; the sample holds about ``documents_per_label`` good and as many bad texts."""
+    """Training parameters; the sample holds about ``documents_per_label`` good and as many bad texts, of ``max_chars`` characters in all."""
 
     documents_per_label: int = 2000
-    max_chars: int = 20_000
+    max_chars: int = 40_000_000
     dictionary_bytes: int = 1 << 17
     block_bytes: int = 512
 
@@ -43,10 +43,13 @@ class Model:
     offset: float
 
 
-def _dictionary(texts: Sequence[str], size: int) -> bytes:
-    """Equal shares of all texts, up to ``size`` bytes: raw content that the compressor may refer to."""
+def _dictionary(texts: Sequence[str], size: int, seed: int = 7) -> bytes:
+    """``size`` bytes of pieces, one from a random place in each text: raw content that the compressor may refer to."""
+    rng = np.random.default_rng(seed)
     share = max(64, size // max(1, len(texts)))
-    return b"".join(t.encode("utf-8", "replace")[:share] for t in texts)[:size]
+    data = [t.encode("utf-8", "replace") for t in texts]
+    starts = [rng.integers(max(len(d) - share, 0) + 1) for d in data]
+    return b"".join(d[s:s + share] for d, s in zip(data, starts))[:size]
 
 
 def build_compressors(model: Model) -> list[zstandard.ZstdCompressor]:

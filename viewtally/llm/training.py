@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import viewtally
+from viewtally.llm.storage import stored
 
 SAMPLE_SLICES = 1_000_000
 
@@ -44,13 +45,20 @@ def sample_per_label(labelled: DataFrame, per_label: int, max_rows: int = 100_00
 
 
 def collect_texts(documents: DataFrame, chosen: DataFrame, max_chars: int) -> pd.DataFrame:
-    """The chosen documents' (text, label) on the driver, in a fixed order; texts over ``max_chars`` are not used.
+    """The chosen documents' whole (text, label) on the driver, in a fixed order.
 
+    Texts of any length take part. Labels share a budget of ``max_chars`` characters in all: where a label's texts
+    exceed its part, fewer of its rows are taken, chosen by a hash of doc_id, and its shortest text always is.
     ``chosen`` is a bounded sample, so it is broadcast; one row is taken of documents that share an id.
     """
-    texts = documents.select("doc_id", "text").where(F.length("text").between(1, max_chars))
-    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "label")).alias("row"))
-    rows = sample.select("doc_id", "row.*").toPandas()
+    texts = documents.select("doc_id", "text").where(F.length("text") > 0)
+    joined = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "label")).alias("row"))
+    slice_no = F.pmod(F.xxhash64("doc_id", F.lit("budget")), F.lit(SAMPLE_SLICES)).alias("slice_no")
+    sample = stored(joined.select("doc_id", "row.*", slice_no))
+    per_label = max_chars / max(sample.select("label").distinct().count(), 1)
+    lengths = sample.groupBy("label").agg(F.sum(F.length("text")).alias("chars"), F.min(F.struct(F.length("text"), "doc_id")).alias("shortest"))
+    within = (F.col("slice_no") * F.col("chars") < per_label * SAMPLE_SLICES) | (F.col("doc_id") == F.col("shortest.doc_id"))
+    rows = sample.join(F.broadcast(lengths), "label").where(within).select("doc_id", "text", "label").toPandas()
     return rows.sort_values("doc_id", ignore_index=True)[["text", "label"]]
 
 
