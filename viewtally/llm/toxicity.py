@@ -133,41 +133,54 @@ def _pieces(word: str, size: int = 4) -> set[str]:
     return {word[i:i + size] for i in range(max(len(word) - size, 0) + 1)}
 
 
-def _telling_words(texts: Sequence[list[str]], labels: Sequence[float], settings: Settings) -> list[str]:
-    """Words that toxic texts hold between many different neighbours, and clean texts hardly ever, nor words built alike.
+def _places(texts: Sequence[np.ndarray], n_words: int) -> np.ndarray:
+    """Between how many different pairs of neighbours each word stands in the texts (arrays of word numbers)."""
+    if not texts:
+        return np.zeros(n_words, np.int64)
+    edge = np.array([n_words], np.int32)
+    tokens = np.concatenate([edge, *(part for text in texts for part in (text, edge))])
+    place = tokens[1:-1].astype(np.uint64)
+    for neighbour in (tokens[:-2], tokens[2:]):
+        place *= np.uint64(0x9E3779B97F4A7C15)
+        place ^= place >> np.uint64(32)
+        place += neighbour.astype(np.uint64)
+    _, first = np.unique(place, return_index=True)
+    return np.bincount(tokens[1:-1][first], minlength=n_words + 1)[:n_words]
+
+
+def _telling_words(words: Sequence[str], toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, settings: Settings) -> list[str]:
+    """Words with many ``toxic`` places, and hardly any ``clean`` ones for themselves or for words built alike.
 
     Copies of one text share a word's neighbours, so what a few copied texts happen to say is not taken for an insult.
     A stem with many forms is left out: its forms teach each other what they share.
     """
-    places: tuple[dict, dict] = ({}, {})
-    for words, label in zip(texts, labels):
-        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-            places[int(label)].setdefault(word, set()).add((before, after))
-    toxic = sum(labels)
-    odds = toxic / max(len(labels) - toxic, 1)
-    enough = max(settings.telling_places, settings.telling_share * toxic)
-    telling = [w for w, seen in places[1].items()
-               if len(seen) >= enough and len(seen) >= 20 * odds * (len(places[0].get(w, ())) + 1)]
-    common = set().union(*(_pieces(w) for w, seen in places[0].items() if len(seen) > 2))
+    enough = max(settings.telling_places, settings.telling_share * n_toxic)
+    telling = [words[i] for i in np.flatnonzero((toxic >= enough) & (toxic >= 20 * n_toxic / n_clean * (clean + 1)))]
+    wanted = set().union(*map(_pieces, telling))
+    common = set().union(*(_pieces(words[i]) & wanted for i in np.flatnonzero(clean > 2)))
     telling = [w for w in telling if 2 * len(_pieces(w) & common) <= len(_pieces(w))]
     stems = Counter(w[:4] for w in telling)
     return sorted(w for w in telling if stems[w[:4]] <= settings.telling_forms)
 
 
-def altered_passages(texts: Sequence[list[str]], labels: Sequence[float], settings: Settings) -> list[list[str]]:
+def altered_passages(texts: Sequence[np.ndarray], labels: np.ndarray, words: Sequence[str], settings: Settings) -> list[list[str]]:
     """Each telling word as it is and misspelt, among words of clean texts: toxic passages to learn from beside the real ones.
 
     A text is learnt from its worst passage, so a word that always has worse company would not be learnt otherwise.
+    ``texts`` are arrays of places in ``words``.
     """
     rng = np.random.default_rng(settings.seed)
-    clean = [words for words, label in zip(texts, labels) if not label]
-    harmless = set().union(*clean)
+    clean = [text for text, label in zip(texts, labels) if not label]
+    in_clean = _places(clean, len(words))
+    in_toxic = _places([text for text, label in zip(texts, labels) if label], len(words))
     passages = []
-    for word in _telling_words(texts, labels, settings):
-        for form in sorted({word} | _misspellings(word, rng) - harmless):
-            words = clean[rng.integers(len(clean))]
-            start = rng.integers(len(words))
-            company = words[start:start + settings.passage_words - 1]
+    for word in _telling_words(words, in_toxic, in_clean, len(texts) - len(clean), len(clean), settings):
+        altered = _misspellings(word, rng)
+        harmless = {words[i] for i in np.flatnonzero(in_clean) if words[i] in altered}
+        for form in sorted({word} | altered - harmless):
+            text = clean[rng.integers(len(clean))]
+            start = rng.integers(len(text))
+            company = [words[i] for i in text[start:start + settings.passage_words - 1]]
             place = rng.integers(len(company) + 1)
             passages.append([*company[:place], form, *company[place:]])
     return passages
@@ -179,19 +192,18 @@ def train(texts: Sequence[str], labels: Sequence[int], settings: Settings = Sett
     Each text is represented by its most toxic passage under the current model, which is how it is
     scored later. With one class only, or no words at all, the model always returns that class.
     """
-    found = [(words, float(label)) for text, label in zip(texts, labels) if (words := words_of(text))]
-    y = np.array([label for _, label in found])
+    word_ids: dict[str, int] = {}
+    number = lambda words: np.fromiter((word_ids.setdefault(w, len(word_ids)) for w in words), np.int32)
+    numbered = [(ids, float(label)) for text, label in zip(texts, labels) if len(ids := number(words_of(text)))]
+    kept, y = [ids for ids, _ in numbered], np.array([label for _, label in numbered])
     if not len(y) or y.min() == y.max():
         return Model(np.zeros(settings.buckets, np.float32), 20.0 if len(y) and y[0] else -20.0, settings.passage_words)
-    altered = altered_passages([words for words, _ in found], y, settings)
-    found += [(words, 1.0) for words in altered]
     n_texts = len(y)
-    importance = np.append(np.ones(n_texts), np.full(len(altered), settings.altered_share * y.sum() / max(len(altered), 1)))
+    altered = altered_passages(kept, y, list(word_ids), settings)
+    importance = np.append(np.ones(len(y)), np.full(len(altered), settings.altered_share * y.sum() / max(len(altered), 1)))
     importance /= importance.sum()
+    kept += map(number, altered)
     y = np.append(y, np.ones(len(altered)))
-    word_ids: dict[str, int] = {}
-    kept = [np.array([word_ids.setdefault(w, len(word_ids)) for w in words], dtype=np.int64) for words, _ in found]
-    del found
 
     words = list(word_ids)
     parts = [subwords(words[i:i + 20_000], settings.buckets) for i in range(0, len(words), 20_000)]
