@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from viewtally.plans import csv_jobs
+from viewtally.sources import sinks
 from viewtally.sources.log_files import first_existing_folder, read_log_files
 
 # Made-up log files: an odd header, a quoted field, a carriage return, a blank line, an unclosed quote, a bad duration.
@@ -61,3 +62,10 @@ def test_scheduled_refresh_over_csv_files(spark, tmp_path):
     write_files(tmp_path / "in", FILES)
     top = csv_jobs.csv_scheduled_refresh(spark, [f"{tmp_path}/missing", f"{tmp_path}/in"]).collect()
     assert [(r["show_id"], r["total_minutes"]) for r in top] == [("S1", 55)]
+
+
+def test_published_table_takes_new_columns(spark, tmp_path):
+    """A table of the same name with other columns does not lend them to the new one."""
+    sinks.publish_tables({"columns_change": spark.createDataFrame([("a", 1)], "name STRING, n INT")}, str(tmp_path / "first"))
+    sinks.publish_tables({"columns_change": spark.createDataFrame([(2.5,)], "share DOUBLE")}, str(tmp_path / "second"))
+    assert [r.asDict() for r in spark.table("columns_change").collect()] == [{"share": 2.5}]
