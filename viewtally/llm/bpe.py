@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from viewtally.llm.training import slices, workers_find_package
+from viewtally.llm.training import release_memory, slices, workers_find_package
 
 SPACE = re.compile(r"[ \n]")
 WINDOW = 16
@@ -143,7 +143,9 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, text: str = "text",
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = worker_encoder(SparkFiles.get(file_name), average_chunk)
         for texts in batches:
-            ids = [i for part in slices(texts) for i in encoder.encode(part)]
-            yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+            for part in slices(texts):  # passed on a few texts at a time, so that a worker never holds a whole batch encoded and decoded
+                ids = encoder.encode(part)
+                yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+            release_memory()
 
     return documents.withColumn("_encoded", encode(F.col(text))).select("*", "_encoded.*").drop("_encoded")
