@@ -96,3 +96,23 @@ def test_content_tells_nulls_swaps_and_repeats_apart(spark):
     found = [tuple(spark.createDataFrame(rows, ddl).agg(*layers.content(("a", "b"))).first()) for rows in tables]
     assert len(set(found)) == len(tables)
     assert tuple(spark.createDataFrame(tables[0][::-1], ddl).repartition(2).agg(*layers.content(("a", "b"))).first()) == found[0]
+
+
+def test_erased_lines_are_found_without_shuffling_the_events(spark):
+    numbers = [0, 1, 4095, 4096, 4097, 32768, 40960]
+    rows = spark.createDataFrame([(f, n) for f in ("a.csv", "b.csv") for n in numbers], "file_name STRING, line_no BIGINT")
+    erased = {("a.csv", 4095), ("a.csv", 4096), ("b.csv", 40960)}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = layers._mark_lines(rows, layers._line_blocks(spark.createDataFrame([*erased, ("a.csv", 4095)], rows.schema)))
+        assert {tuple(r) for r in marked.where("gone").select("file_name", "line_no").collect()} == erased and marked.count() == len(numbers) * 2
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_many_ids_are_matched_like_few(spark):
+    df = spark.createDataFrame([("u7,S1",), ("U77,S1",), ("é-U12é",)], "line STRING")
+    named = layers.names_any(F.col("line"), ["U7", "U12", *[f"X{i}" for i in range(layers.FEW_IDS)]])
+    assert [r["line"] for r in df.where(named).collect()] == ["u7,S1", "é-U12é"]

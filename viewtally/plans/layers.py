@@ -169,6 +169,11 @@ def medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- erasing viewers
 
+FEW_IDS = 20
+# Erased lines are looked up by file and block of this many lines; a block's list holds two bytes for each.
+BLOCK_LINES = 4096
+MAX_BROADCAST_BLOCKS, MAX_BROADCAST_LINES = 500_000, 20_000_000
+
 
 def names_any(text: Column, user_ids: Collection[str]) -> Column:
     """Whether a text holds one of the ids, in either case, with no ASCII letter or digit directly before or after it."""
@@ -178,7 +183,9 @@ def names_any(text: Column, user_ids: Collection[str]) -> Column:
     others = sorted(re.escape(i) for i in user_ids if not re.fullmatch("[0-9A-Za-z]+", i))
     found = F.lit(False)
     if words:
-        found = F.exists(F.split(text, "[^0-9A-Za-z]+"), lambda word: F.lower(word).isin(words))
+        found = F.exists(F.regexp_extract_all(text, F.lit("[0-9A-Za-z]+"), 0), lambda word: F.lower(word).isin(words))
+        if len(words) <= FEW_IDS:  # hardly any line holds one of them: only those lines are taken apart
+            found = reduce(Column.__or__, [F.lower(text).contains(word) for word in words]) & found
     if others:
         found = found | text.rlike(f"(?i)(?<![0-9A-Za-z])(?:{'|'.join(others)})(?![0-9A-Za-z])")
     return F.coalesce(found, F.lit(False))
@@ -201,31 +208,45 @@ def erase_viewers(spark: SparkSession, store: str, user_ids: Collection[str], pr
     version = _new_version()
     with_path = {t: spark.sql(_rows_sql(store, t, f"{', '.join(TABLES[t][2])}, t._metadata.file_path AS path")) for t in (LINES_TABLE, VIEWS_TABLE, REJECTS_TABLE)}
     named = names_any(F.col("line"), user_ids)
-    erased = sinks.stored(with_path[LINES_TABLE].where(named).select("file_name", "line_no").distinct())
+    erased = sinks.stored(with_path[LINES_TABLE].where(named).select("file_name", "line_no", "path"))
     if erased.isEmpty():
         return Erasure(None, [])
-    place = ["file_name", "line_no"]
-    gone = {LINES_TABLE: with_path[LINES_TABLE].where(named), VIEWS_TABLE: with_path[VIEWS_TABLE].join(erased, place, "left_semi"),
-            REJECTS_TABLE: with_path[REJECTS_TABLE].where(named)}
-    replaced = sinks.stored(reduce(DataFrame.union, [df.select("path") for df in gone.values()]).distinct())
-    touched = {t: df.join(replaced, "path", "left_semi") for t, df in with_path.items()}
-    left = {LINES_TABLE: touched[LINES_TABLE].where(~named), VIEWS_TABLE: touched[VIEWS_TABLE].join(erased, place, "left_anti"),
-            REJECTS_TABLE: touched[REJECTS_TABLE].where(~named)}
+    blocks = _line_blocks(erased)
+    marked = {LINES_TABLE: with_path[LINES_TABLE].withColumn("gone", named), VIEWS_TABLE: _mark_lines(with_path[VIEWS_TABLE], blocks),
+              REJECTS_TABLE: with_path[REJECTS_TABLE].withColumn("gone", named)}
+    replaced = sinks.stored(reduce(DataFrame.union, [erased.select("path"), *[marked[t].where("gone").select("path") for t in (VIEWS_TABLE, REJECTS_TABLE)]]).distinct())
+    # As literals, the paths decide which files are opened at all.
+    in_replaced = F.col("path").isin([row["path"] for row in replaced.collect()])
     contents = []
-    for table, df in left.items():
+    for table, df in marked.items():
         # What the replaced files held is taken off the table's checksum, what is written instead is added.
-        held = touched[table].agg(*content(TABLES[table][2])).first()
-        contents.append((table, *(-value for value in held)))
-        observed, observation = _observed(df.select(*TABLES[table][2]), {table: None})
-        observed.write.parquet(f"{store}/{TABLES[table][1]}/version={version}/table_name={table}")
-        contents += _contents(observation)
+        touched, held = _observed(df.where(in_replaced), {table: None})
+        left, kept = _observed(touched.where("NOT gone").select(*TABLES[table][2]), {table: None})
+        left.write.parquet(f"{store}/{TABLES[table][1]}/version={version}/table_name={table}")
+        contents += [(name, *(-value for value in values)) for name, *values in _contents(held)] + _contents(kept)
     rewritten = spark.read.schema(SILVER_DDL).parquet(f"{store}/silver/version={version}/table_name={VIEWS_TABLE}")
-    untouched = with_path[VIEWS_TABLE].join(replaced, "path", "left_anti")
+    untouched = with_path[VIEWS_TABLE].where(~in_replaced)
     contents += _write_gold(spark, store, version, untouched.select(*EVENT_COLUMNS).union(rewritten.select(*EVENT_COLUMNS)), processed_ts)
     _publish(spark, store, version, contents, replaced)
     return Erasure(version, _remove_replaced(spark, store, version))
 
 
+def _line_blocks(places: DataFrame) -> DataFrame:
+    """(file_name, block, offsets) of lines given by file_name and line_no, broadcast unless there are very many."""
+    offset = F.pmod("line_no", F.lit(BLOCK_LINES)).cast("smallint")
+    blocks = sinks.stored(places.groupBy("file_name", F.floor(F.col("line_no") / BLOCK_LINES).alias("block")).agg(F.collect_set(offset).alias("offsets")))
+    n_blocks, n_lines = blocks.agg(F.count("*"), F.sum(F.size("offsets"))).first()
+    return F.broadcast(blocks) if n_blocks <= MAX_BROADCAST_BLOCKS and n_lines <= MAX_BROADCAST_LINES else blocks
+
+
+def _mark_lines(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``rows`` with ``gone``: whether the blocks hold the row's line. Large tables are not shuffled for it."""
+    offset = F.pmod("line_no", F.lit(BLOCK_LINES)).cast("smallint")
+    placed = rows.withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
+    return placed.join(blocks, ["file_name", "block"], "left").withColumn(
+        "gone", F.coalesce(F.array_contains("offsets", offset), F.lit(False))).drop("block", "offsets")
+
+
 def _remove_replaced(spark: SparkSession, store: str, newest: str) -> list[str]:
     """Delete replaced data files and older summaries that this process wrote; returns those that others did."""
     files = [row["path"] for row in spark.read.parquet(f"{store}/commits/{newest}/replaced").collect()]
