@@ -153,6 +153,19 @@ def test_day_without_clean_rows_is_emptied(spark, scratch):
     assert [r.user_id for r in refresh.read_period_summary(spark, store, "user_summary").collect()] == ["U2"]
 
 
+def test_stored_events_are_not_shuffled_by_day(spark, scratch):
+    store = f"{scratch}/day_store_plan"
+    refresh.load_all_days(spark, lines_df(spark, {"a.csv": ["h", "U1,S1,10,TV,2026-01-01", "U2,S1,20,TV,no date"]}), store)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = refresh.read_store_events(spark, store)
+        assert sorted(r.user_id for r in events.collect()) == ["U1", "U2"]
+        assert "SortMergeJoin" not in events._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_failed_day_refresh_leaves_everything_readable(spark, scratch, monkeypatch):
     store = f"{scratch}/failed-day-{os.getpid()}"
     refresh.load_all_days(spark, lines_df(spark, {"a.csv": ["h", "U1,S1,10,TV,2026-01-01"]}), store)
