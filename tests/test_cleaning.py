@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from log_lines import lines_df
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 
 import brute_force as bf
 from viewtally.functions.numbers import parse_duration
+from viewtally.functions.text import csv_fields, record_fields, strip_whitespace, unquote_field, without_plain_quotes
 from viewtally.operators.cleaning import classify_lines, clean_views, rejected_lines
+from viewtally.operators.silver import silver_rows
 from viewtally.sources.summary_shards import load_summary_records
 from viewtally.sources.view_log import read_view_log
 
@@ -142,3 +146,21 @@ def test_invalid_shard_lines_fail_the_load(spark, line):
     shard = spark.createDataFrame([("viewership_summary-r-0-of-1.json", 1, line)], "file_name STRING, line_no BIGINT, line STRING")
     with pytest.raises(Exception):
         load_summary_records(shard).count()
+
+
+def test_lines_split_at_once_have_the_fields_of_those_taken_apart(spark):
+    lines = ["", ",", "a,b", " a,b", "a ,b", "a, b", "a,b ", "a b,c", "a\t,b", '"a","b c"', '"a ","b"', '"a",b', '"",""', '""', '"a,b","c"',
+             '"a""b","c"', '"a', 'a"b,c', '"a"x,"b"', "\u00a0a,\u00e9", "a\x7f,b", None]
+    line = F.col("line")
+    slow = F.transform(csv_fields(line), lambda raw: strip_whitespace(unquote_field(raw)))
+    rows = spark.createDataFrame([(text,) for text in lines], "line STRING").select(
+        "line", record_fields(line, without_plain_quotes(line)).alias("fields"), slow.alias("slow")).collect()
+    assert [r["fields"] for r in rows] == [r["slow"] for r in rows]
+
+
+def test_code_that_stores_cleaned_lines_is_short_enough_to_be_compiled(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # its plans show no code before they run
+    silver_rows(classify_lines(session.createDataFrame([("a.csv", 1, HEADER)], "file_name STRING, line_no BIGINT, line STRING"))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
