@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 from log_lines import lines_df
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from viewtally.operators import catalog as cat
 from viewtally.operators import engagement as eng
 from viewtally.operators.cleaning import classify_lines, clean_events, clean_views, events_only
+from viewtally.operators.silver import OPEN_FILES, write_silver
 from viewtally.plans import catalog, cleaning, engagement, inputs, refresh, summaries
 
 
@@ -113,3 +115,12 @@ def test_shuffle_join_fallbacks_agree_with_broadcasts(spark):
         *eng.metric_aggs()).collect())
     assert a == b
     assert dict((g, v) for g, _, v, _ in a)["genre0"] == 6 * 30 + 6 * sum(1 for i in range(90) if i % 3 and i % 7 in (0, 3, 6))
+
+
+def test_clean_events_and_rejects_are_written_without_a_sort(spark, monkeypatch, tmp_path):
+    during = []
+    spark.conf.set(OPEN_FILES, "0")
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: during.append(spark.conf.get(OPEN_FILES)))
+    write_silver(classify_lines(lines_df(spark, {"f.csv": ["h", "U1,S1,1,TV,2026-01-01"]})), f"{tmp_path}/silver")
+    assert int(during[0]) > 0
+    assert spark.conf.get(OPEN_FILES) == "0"
