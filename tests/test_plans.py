@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from log_lines import lines_df
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -117,6 +118,17 @@ def test_shuffle_join_fallbacks_agree_with_broadcasts(spark):
     assert dict((g, v) for g, _, v, _ in a)["genre0"] == 6 * 30 + 6 * sum(1 for i in range(90) if i % 3 and i % 7 in (0, 3, 6))
 
 
+def assert_shuffled_before_counting(df):
+    """The deepest aggregate reads a shuffle, so no task holds the views of a whole input split."""
+    steps = [line for line in plan_text(df).splitlines() if "Aggregate(" in line or "Exchange " in line]
+    assert "Exchange " in steps[-1], "\n".join(steps)
+
+
+@pytest.mark.parametrize("summary", [engagement.viewership_summary, engagement.daily_engagement_from_log, engagement.show_reach])
+def test_views_are_shuffled_before_viewers_are_counted(spark, data_root, summary):
+    assert_shuffled_before_counting(summary(spark, f"{data_root}/sf0.001"))
+
+
 def test_clean_events_and_rejects_are_written_without_a_sort(spark, monkeypatch, tmp_path):
     during = []
     spark.conf.set(OPEN_FILES, "0")
