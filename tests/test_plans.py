@@ -133,6 +133,10 @@ def test_views_are_in_bounded_parts_before_grouping_sets(spark, data_root):
     assert_shuffled_before_counting(engagement.engagement_grouping_sets(spark, f"{data_root}/sf0.001"))
 
 
+def test_views_are_in_bounded_parts_before_rollup(spark, data_root):
+    assert_shuffled_before_counting(engagement.daily_show_rollup(spark, f"{data_root}/sf0.001"))
+
+
 def test_clean_events_and_rejects_are_written_without_a_sort(spark, monkeypatch, tmp_path):
     during = []
     spark.conf.set(OPEN_FILES, "0")
