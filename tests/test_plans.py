@@ -13,7 +13,7 @@ from viewtally.operators import catalog as cat
 from viewtally.operators import engagement as eng
 from viewtally.operators.cleaning import classify_lines, clean_events, clean_views, events_only
 from viewtally.operators.silver import OPEN_FILES, write_silver
-from viewtally.plans import catalog, cleaning, engagement, inputs, refresh, summaries
+from viewtally.plans import active_viewers, catalog, cleaning, engagement, inputs, refresh, summaries
 
 
 def plan_text(df) -> str:
@@ -129,6 +129,10 @@ def test_views_are_shuffled_before_viewers_are_counted(spark, data_root, summary
     assert_shuffled_before_counting(summary(spark, f"{data_root}/sf0.001"))
 
 
+def test_days_are_shuffled_before_repeated_viewers_are_dropped(spark, data_root):
+    assert_shuffled_before_counting(active_viewers.viewers_by_day(inputs.view_log(spark, f"{data_root}/sf0.001")))
+
+
 def test_views_are_in_bounded_parts_before_grouping_sets(spark, data_root):
     assert_shuffled_before_counting(engagement.engagement_grouping_sets(spark, f"{data_root}/sf0.001"))
 

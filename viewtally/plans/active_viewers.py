@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.dates import iso_date
 from viewtally.operators.cleaning import clean_views
+from viewtally.operators.joins import broadcast_if_small
 from viewtally.session import new_run_id
 from viewtally.sources import sinks
 
@@ -40,15 +41,24 @@ def _ingested_files(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema("file_name STRING").parquet(f"{store}/commits/*")
 
 
+def viewers_by_day(lines: DataFrame) -> DataFrame:
+    """(view_day, device_type, user_id), once each, of the clean events on real dates.
+
+    They are shuffled before repeats are dropped: a task holds the viewers of one shuffle partition, not of a whole input split.
+    """
+    day = iso_date(F.col("view_date")).alias("view_day")
+    views = clean_views(lines).select(day, "device_type", "user_id").where("view_day IS NOT NULL")
+    return views.repartition("view_day", "device_type", "user_id").distinct()
+
+
 def ingest_audience(spark: SparkSession, lines: DataFrame, store: str) -> None:
     """Add the viewers of whole log files to the days that they touch; files ingested before are skipped.
 
     Neither the events nor the bitmaps of stored days are read. New viewers get the numbers after those in use.
     """
-    fresh = lines.join(_ingested_files(spark, store), "file_name", "left_anti")
+    fresh = lines.join(broadcast_if_small(_ingested_files(spark, store)), "file_name", "left_anti")
     version = f"v{new_run_id()}"
-    day = iso_date(F.col("view_date")).alias("view_day")
-    seen = sinks.stored(clean_views(fresh).select(day, "device_type", "user_id").where("view_day IS NOT NULL").distinct())
+    seen = sinks.stored(viewers_by_day(fresh))
     known = _published(spark, store, "viewers", VIEWERS_DDL)
     last = known.agg(F.max("number")).first()[0]
     start = 0 if last is None else (last // BITMAP_BITS + 1) * BITMAP_BITS
